@@ -396,3 +396,63 @@ SELECT {tilllog.sql_field('value', 0)} AS order_id, {tilllog.sql_field('value',
        {tilllog.sql_field('value', 2)} AS till
 FROM order_log_lines WHERE line_no > 1 AND {tilllog.sql_n_fields('value')} >= 3
 """
+
+
+def overwrite_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the shoppers on one load date, then on a later one in static mode; reads the path back."""
+    from basketry.sinks.publish import stamp_load_date, write_partitioned
+    from basketry.sources.catalog import read_published_path
+
+    t = _landed(spark, folder)
+    path = os.path.join(session.run_folder(spark, "partitioned_overwrite"), "shoppers")
+    for day in ("2026-06-30", "2026-07-01"):
+        write_partitioned(stamp_load_date(t.shoppers, day), path, mode="static")
+    return read_published_path(spark, path, t.shoppers.columns)
+
+
+def external_table_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the purchase lines with a load date, registers an external table over them, lists its columns."""
+    from basketry.sinks.publish import register_external_table, stamp_load_date, write_partitioned
+    from basketry.sources.catalog import table_columns
+
+    t = _landed(spark, folder)
+    run = session.run_folder(spark, "external_table")
+    db = session.run_database(spark, run, "external_table")
+    stamped = stamp_load_date(t.purchase_lines, DEFAULT_LOAD_DATE)
+    path = os.path.join(run, "purchase_lines")
+    write_partitioned(stamped, path)
+    register_external_table(spark, stamped, f"{db}.purchase_lines", path)
+    return table_columns(spark, f"{db}.purchase_lines")
+
+
+def recovered_partition_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per load date visible through a table after recovering its partitions twice."""
+    from basketry.sinks.publish import (
+        recover_partitions,
+        register_external_table,
+        stamp_load_date,
+        write_partitioned,
+    )
+
+    t = _landed(spark, folder)
+    run = session.run_folder(spark, "recover_partitions")
+    db = session.run_database(spark, run, "recover_partitions")
+    path = os.path.join(run, "purchase_lines")
+    for day in ("2026-07-01", "2026-07-02"):
+        write_partitioned(stamp_load_date(t.purchase_lines, day), path, mode="dynamic")
+    name = f"{db}.purchase_lines"
+    register_external_table(spark, stamp_load_date(t.purchase_lines, "2026-07-01"), name, path)
+    recover_partitions(spark, name)
+    recover_partitions(spark, name)
+    return spark.table(name).groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+OVERWRITE_PARTITIONED_SQL = "SELECT customer_id, name, city, DATE '2026-07-01' AS load_date FROM shoppers"
+
+EXTERNAL_TABLE_COLUMNS_SQL = """
+SELECT * FROM (VALUES ('order_id', 'string', false), ('customer_id', 'string', false),
+  ('product_id', 'string', false), ('qty', 'string', false), ('load_date', 'date', true))
+  AS t(col_name, data_type, is_partition)
+"""
+
+RECOVERED_PARTITION_ROWS_SQL = PUBLISH_HISTORY_SQL

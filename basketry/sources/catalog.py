@@ -37,3 +37,19 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
     cols = spark.catalog.listColumns(name)
     rows = [(c.name, c.dataType, bool(c.isPartition)) for c in cols]
     return spark.createDataFrame(rows, "col_name string, data_type string, is_partition boolean")
+
+
+def read_published_path(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Reads published files directly from their path, without the catalog.
+
+    ``columns`` names the text columns in file order; ``load_date`` comes from
+    the partition folders. Useful after a table was dropped, since the files of
+    an external table survive the drop.
+    """
+    from pyspark.sql import types as T
+
+    from basketry.sinks.publish import PARTITION_COLUMN, TABLE_TEXT_OPTIONS
+
+    fields = [T.StructField(c, T.StringType(), True) for c in columns]
+    schema = T.StructType(fields + [T.StructField(PARTITION_COLUMN, T.DateType(), True)])
+    return spark.read.options(**TABLE_TEXT_OPTIONS).schema(schema).csv(path)
