@@ -456,3 +456,48 @@ SELECT * FROM (VALUES ('order_id', 'string', false), ('customer_id', 'string', f
 """
 
 RECOVERED_PARTITION_ROWS_SQL = PUBLISH_HISTORY_SQL
+
+
+# --- approximate statistics, baskets, segments ------------------------------------------
+
+def buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    from basketry.plans import approx
+
+    return approx.buyers_per_product(_landed(spark, folder).purchase_lines)
+
+
+def most_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    from basketry.plans import approx
+
+    return approx.most_bought_products(_landed(spark, folder).purchase_lines)
+
+
+def basket_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from basketry.plans import approx
+
+    return approx.basket_size_quantiles(_landed(spark, folder).purchase_lines)
+
+
+def frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from basketry.plans import baskets
+
+    return baskets.frequent_pairs(_landed(spark, folder).purchase_lines)
+
+
+def co_purchase_rules(spark: SparkSession, folder: str) -> DataFrame:
+    from basketry.plans import baskets
+
+    return baskets.co_purchase_rules(_landed(spark, folder).purchase_lines)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from basketry.plans import segments
+
+    t = _landed(spark, folder)
+    return segments.customer_segments(t.purchase_lines, t.order_log_lines)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from basketry.plans import segments
+
+    return segments.product_recommendations(_landed(spark, folder).purchase_lines)
