@@ -95,8 +95,16 @@ def heavy_hitters(df: DataFrame, column: str, top: int, k: int) -> DataFrame:
     Estimates exceed the true count by at most ``N / (k + 1)`` for ``N`` rows.
     Memory is ``O(k)`` per task; the merge shuffles at most ``k`` rows per task.
     """
+    from basketry.session import run_folder
+
+    spark = df.sparkSession
     summaries = df.select(column).mapInArrow(_summarise_partition(k, column), SUMMARY_SCHEMA)
     merged = summaries.groupBy("value").agg(F.sum("count").alias("count"), F.sum("decrement").alias("decrement"))
+    # The merged summary (at most k rows per task) is written once so the
+    # scalars below and the final ranking read it instead of re-scanning.
+    cut_to = run_folder(spark, "heavy_hitters")
+    merged.write.parquet(cut_to)
+    merged = spark.read.parquet(cut_to)
     decrement = merged.agg(F.sum("decrement")).scalar()
     counters = merged.where(F.col("value").isNotNull() & (F.col("count") > 0)).select("value", "count")
     # Reduce the merged counters to k again: subtract the (k+1)-th largest count.
