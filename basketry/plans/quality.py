@@ -70,34 +70,45 @@ def _metric_rows(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def purchase_data_quality(purchases: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per kind of dirt in the purchase lines, with how many lines show it."""
+    """One row per kind of dirt in the purchase lines, with how many lines show it.
+
+    The lines are grouped once on all four columns (each distinct line with its
+    copy count). Every metric is a function of the four columns, so it is
+    counted per distinct line and weighted by copies; the orphan counts regroup
+    the same distinct lines by customer and by product. All branches read the
+    one shuffle of the purchase lines, which Spark reuses across the plan.
+    """
+    distinct = purchases.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     q_int = whole_number("qty")
     q_num = decimal_number("qty")
-    per_line = purchases.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("order_id").isNull(), 1)).alias("order_null"),
-        F.count(F.when(F.col("customer_id").isNull(), 1)).alias("customer_null"),
-        F.count(F.when(F.col("product_id").isNull(), 1)).alias("product_null"),
-        F.count(F.when(F.col("qty").isNull(), 1)).alias("qty_null"),
-        F.count(F.when(F.col("qty").isNotNull() & q_int.isNull(), 1)).alias("qty_unreadable"),
-        F.count(F.when(q_int.isNotNull() & ~q_num.eqNullSafe(q_int.cast("double")), 1)).alias("qty_fraction"),
-        F.count(F.when(q_int <= 0, 1)).alias("qty_not_positive"),
-    )
-    repeats = (
-        purchases.groupBy(*PURCHASE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.sum(F.col("_n") - 1).alias("exact_repeats"))
+    n = F.col("_n")
+
+    def weighted(cond, name):
+        return F.sum(F.when(cond, n).otherwise(0)).alias(name)
+
+    per_line = distinct.agg(
+        F.sum(n).alias("lines"),
+        F.sum(n - 1).alias("exact_repeats"),
+        weighted(F.col("order_id").isNull(), "order_null"),
+        weighted(F.col("customer_id").isNull(), "customer_null"),
+        weighted(F.col("product_id").isNull(), "product_null"),
+        weighted(F.col("qty").isNull(), "qty_null"),
+        weighted(F.col("qty").isNotNull() & q_int.isNull(), "qty_unreadable"),
+        weighted(q_int.isNotNull() & ~q_num.eqNullSafe(q_int.cast("double")), "qty_fraction"),
+        weighted(q_int <= 0, "qty_not_positive"),
     )
 
     def orphans(key: str, dim: DataFrame, name: str) -> DataFrame:
-        per_id = purchases.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        # No filter before regrouping: it would be pushed below the shared
+        # aggregation and stop the branches from sharing its shuffle.
+        per_id = distinct.groupBy(key).agg(F.sum(n).alias("_n"))
         looked_up = per_id.join(_known_ids(dim, key, "_known"), key, "left")
-        return looked_up.agg(F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias(name))
+        orphan = F.col(key).isNotNull() & F.col("_known").isNull()
+        return looked_up.agg(F.sum(F.when(orphan, F.col("_n")).otherwise(0)).alias(name))
 
     parts = [
-        _metric_rows(per_line, ["lines", "order_null", "customer_null", "product_null", "qty_null",
-                                "qty_unreadable", "qty_fraction", "qty_not_positive"]),
-        _metric_rows(repeats, ["exact_repeats"]),
+        _metric_rows(per_line, ["lines", "exact_repeats", "order_null", "customer_null", "product_null",
+                                "qty_null", "qty_unreadable", "qty_fraction", "qty_not_positive"]),
         _metric_rows(orphans("customer_id", shoppers, "customer_orphan"), ["customer_orphan"]),
         _metric_rows(orphans("product_id", products, "product_orphan"), ["product_orphan"]),
     ]
