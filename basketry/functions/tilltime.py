@@ -21,38 +21,57 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STAMP_PATTERN = r"^ *([0-9]+)/([0-9]+)/([0-9]+) +([0-9]+):([0-9]+)"
+# A stamp is rewritten to ISO text 'yyyy-M-d H:m:00' and cast to a zone-less
+# timestamp; the cast validates the calendar, hours and minutes. Leading zeros
+# of every field are dropped by the patterns; the year must be 1 to 9999 and is
+# padded to four digits, one pattern per year length. A '#' is put in front of
+# the text first and only a matching pattern removes it, so text that matches
+# none keeps it and fails the cast; the patterns after a match fail on their
+# first character.
+_STAMP_PATTERN = "^# *0*([0-9]{{1,2}})/0*([0-9]{{1,2}})/0*({year}) +0*([0-9]{{1,2}}):0*([0-9]{{1,2}})(?s).*$"
+_YEAR_FORMS = [("[1-9][0-9]{3}", ""), ("[1-9][0-9]{2}", "0"), ("[1-9][0-9]", "00"), ("[1-9]", "000")]
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def iso_stamp(c: str | Column) -> Column:
+    """The stamp as ISO text (``yyyy-M-d H:m:00``), or text that cannot be cast when invalid."""
+    text = F.concat(F.lit("#"), _col(c))
+    for year, pad in _YEAR_FORMS:
+        text = F.regexp_replace(text, _STAMP_PATTERN.format(year=year), f"{pad}$3-$2-$1 $4:$5:00")
+    return text
+
+
+def parse_stamp(c: str | Column) -> Column:
+    """Local date-time at minute precision (``timestamp_ntz``), NULL when the text is invalid.
+
+    No time zone is involved, so a time in a daylight-saving gap stays as
+    written. One expression without conditionals: cheap to repeat in filters.
+    """
+    return iso_stamp(c).try_cast("timestamp_ntz")
+
+
 def stamp_parts(c: str | Column) -> dict[str, Column]:
     """Day, month, year, hour and minute of a stamp, each an int or NULL."""
-    c = _col(c)
-    names = ["day", "month", "year", "hour", "minute"]
-    return {n: F.regexp_extract(c, STAMP_PATTERN, i + 1).try_cast("int") for i, n in enumerate(names)}
+    ts = parse_stamp(c)
+    return {"day": F.dayofmonth(ts), "month": F.month(ts), "year": F.year(ts), "hour": F.hour(ts),
+            "minute": F.minute(ts)}
 
 
-def parse_stamp(c: str | Column) -> Column:
-    """Local date-time at minute precision (``timestamp_ntz``), NULL when the text is invalid."""
-    p = stamp_parts(c)
-    in_range = (p["year"].between(1, 9999) & p["hour"].between(0, 23) & p["minute"].between(0, 59))
-    ts = F.try_make_timestamp_ntz(p["year"], p["month"], p["day"], p["hour"], p["minute"], F.lit(0))
-    return F.when(in_range, ts)
+def _pad(c: Column, width: int) -> Column:
+    return F.lpad(c.cast("string"), width, "0")
 
 
 def order_day(ts: str | Column) -> Column:
-    """``yyyy-MM-dd`` of a parsed stamp."""
-    ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts)))
+    """``yyyy-MM-dd`` of a parsed stamp (NULL stays NULL)."""
+    return F.substring(_col(ts).cast("string"), 1, 10)
 
 
 def order_time(ts: str | Column) -> Column:
-    """``HH:mm:00`` of a parsed stamp."""
-    ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string("%02d:%02d:00", F.hour(ts), F.minute(ts)))
+    """``HH:mm:00`` of a parsed stamp (NULL stays NULL)."""
+    return F.concat(F.substring(_col(ts).cast("string"), 12, 5), F.lit(":00"))
 
 
 def legacy_day(ts: str | Column) -> Column:
@@ -62,13 +81,15 @@ def legacy_day(ts: str | Column) -> Column:
     """
     d = F.to_date(_col(ts))
     week_year = F.year(F.date_add(d, 7 - F.dayofweek(d)))
-    return F.when(d.isNotNull(), F.format_string("%d-%02d-%02d", week_year, F.month(d), F.dayofyear(d)))
+    doy = F.dayofyear(d).cast("string")
+    return F.concat(week_year.cast("string"), F.lit("-"), _pad(F.month(d), 2), F.lit("-"),
+                    F.lpad(doy, F.greatest(F.length(doy), F.lit(2)), "0"))
 
 
 def legacy_time(ts: str | Column) -> Column:
     """Two-digit hour, ':', two-digit month, ':00'."""
     ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string("%02d:%02d:00", F.hour(ts), F.month(ts)))
+    return F.concat(_pad(F.hour(ts), 2), F.lit(":"), _pad(F.month(ts), 2), F.lit(":00"))
 
 
 # DuckDB twins; ``{x}`` is the SQL text of the stamp column.

@@ -123,11 +123,16 @@ SELECT order_id, order_day, order_time, till, last_file, last_line_no FROM lates
 
 
 def daily_order_counts(lines: DataFrame) -> DataFrame:
-    """Per order day: log rows (repeats and late lines counted) and distinct order ids."""
-    rows = log_rows(lines).where(F.col("order_day").isNotNull())
-    return rows.groupBy("order_day").agg(
+    """Per order day: log rows (repeats and late lines counted) and distinct order ids.
+
+    Rows without a valid day form one group that is dropped after the
+    aggregation; a filter before it would be pushed into the scan and
+    re-evaluate the stamp parsing there.
+    """
+    per_day = log_rows(lines).groupBy("order_day").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")
     )
+    return per_day.where(F.col("order_day").isNotNull())
 
 
 DAILY_ORDER_COUNTS_SQL = f"""WITH {_LOG_ROWS_SQL}
@@ -138,9 +143,9 @@ FROM rows WHERE order_day IS NOT NULL GROUP BY order_day
 
 def till_hourly_load(lines: DataFrame) -> DataFrame:
     """Log rows per (till text, order day, hour of day)."""
-    rows = log_rows(lines).where(F.col("order_day").isNotNull())
     hour = F.substring("order_time", 1, 2).cast("int").alias("hour")
-    return rows.groupBy("till", "order_day", hour).agg(F.count(F.lit(1)).alias("lines"))
+    counts = log_rows(lines).groupBy("till", "order_day", hour).agg(F.count(F.lit(1)).alias("lines"))
+    return counts.where(F.col("order_day").isNotNull())
 
 
 TILL_HOURLY_LOAD_SQL = f"""WITH {_LOG_ROWS_SQL}
