@@ -501,3 +501,11 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     from basketry.plans import segments
 
     return segments.product_recommendations(_landed(spark, folder).purchase_lines)
+
+
+def late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return orderlog.late_lines(_landed(spark, folder).order_log_lines)
+
+
+def resent_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return orderlog.resent_orders(_landed(spark, folder).order_log_lines)

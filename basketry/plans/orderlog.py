@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import tilllog, tilltime
@@ -321,3 +321,64 @@ JOIN catalog_products p ON a.product_id = p.product_id
 WHERE l.order_day IS NOT NULL
 GROUP BY l.order_day, p.category_id
 """
+
+
+def late_lines(lines: DataFrame) -> DataFrame:
+    """Per till and order day: log lines that arrived after a later-stamped line, and the worst delay.
+
+    Arrival order is (file name, line number). A line is late when some line
+    that arrived before it carries a later stamp; its delay is the gap in
+    minutes to the latest such stamp. The running latest stamp is computed
+    within each file (a file is one bounded window partition), and the latest
+    stamp of all earlier files comes from a one-row-per-file table whose prefix
+    maximum is joined back, so no window ever spans the whole log.
+    """
+    rows = log_rows(lines).where(F.col("ordered_ts").isNotNull()).select(
+        "source_file", "line_no", "till", "order_day", "ordered_ts"
+    )
+    in_file = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before_in_file", F.max("ordered_ts").over(in_file))
+    per_file = rows.groupBy("source_file").agg(F.max("ordered_ts").alias("_file_max"))
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = per_file.select("source_file", F.max("_file_max").over(earlier).alias("_before_file"))
+    latest_before = F.greatest("_before_in_file", "_before_file")
+    # Zone-free difference of two local date-times.
+    delay = F.timestamp_diff("MINUTE", F.col("ordered_ts"), latest_before)
+    marked = rows.join(F.broadcast(files), "source_file").withColumn(
+        "_delay", F.when(latest_before > F.col("ordered_ts"), delay)
+    )
+    return marked.groupBy("till", "order_day").agg(
+        F.count("_delay").alias("late_lines"), F.max("_delay").cast("bigint").alias("max_delay_minutes")
+    ).where(F.col("late_lines") > 0)
+
+
+LATE_LINES_SQL = f"""WITH {_LOG_ROWS_SQL},
+v AS (SELECT source_file, line_no, till, order_day, ts,
+             MAX(ts) OVER (ORDER BY source_file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM rows WHERE ts IS NOT NULL)
+SELECT till, order_day, COUNT(*)::BIGINT AS late_lines,
+       MAX(CAST(epoch(before) - epoch(ts) AS BIGINT) // 60)::BIGINT AS max_delay_minutes
+FROM v WHERE before > ts GROUP BY till, order_day
+"""
+
+
+def resent_orders(lines: DataFrame) -> DataFrame:
+    """Order keys that appear on more than one log line: how many lines, and whether the till changed."""
+    keyed = log_rows(lines).withColumn("order_key", tilllog.order_key("order_id")).where(F.col("order_key").isNotNull())
+    per_key = keyed.groupBy("order_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("till").alias("_tills"),
+        F.max(F.col("till").isNull().cast("int")).alias("_null_till"),
+    )
+    changed = (F.col("_tills") + F.col("_null_till")) > 1
+    return per_key.where(F.col("lines") > 1).select(
+        F.col("order_key").alias("order_id"), "lines", changed.alias("till_changed")
+    )
+
+
+RESENT_ORDERS_SQL = f"""WITH {_LOG_ROWS_SQL},
+k AS (SELECT NULLIF(trim(order_id, ' '), '') AS order_key, till FROM rows)
+SELECT order_key AS order_id, COUNT(*)::BIGINT AS lines,
+       (COUNT(DISTINCT till) + MAX(CASE WHEN till IS NULL THEN 1 ELSE 0 END)) > 1 AS till_changed
+FROM k WHERE order_key IS NOT NULL GROUP BY order_key HAVING COUNT(*) > 1
+"""
