@@ -320,3 +320,24 @@ TOP_CATEGORIES_SQL_CHECK_SQL = _check_sql_form(
     TOP_CATEGORIES_SQL, purchases="purchase_lines", products="catalog_products", categories="shop_categories", k=3)
 MOST_ORDERS_CUSTOMER_SQL_CHECK_SQL = _check_sql_form(
     MOST_ORDERS_CUSTOMER_SQL, purchases="purchase_lines", shoppers="shoppers", k=1)
+
+
+def _form_diff_check_sql() -> str:
+    pairs = {
+        "customers": (TOP_CUSTOMERS_CHECK_SQL, TOP_CUSTOMERS_SQL_CHECK_SQL, "customer_id"),
+        "products": (LEAST_SOLD_PRODUCTS_CHECK_SQL, LEAST_SOLD_PRODUCTS_SQL_CHECK_SQL, "product_id"),
+        "categories": (TOP_CATEGORIES_CHECK_SQL, TOP_CATEGORIES_SQL_CHECK_SQL, "category_id"),
+        "most_orders": (MOST_ORDERS_CUSTOMER_CHECK_SQL, MOST_ORDERS_CUSTOMER_SQL_CHECK_SQL, "customer_id"),
+    }
+    parts = []
+    for report, (frame_sql, sql_sql, key) in pairs.items():
+        parts.append(f"""
+SELECT '{report}' AS report, COALESCE(a.id, b.id) AS id, COALESCE(a.f, false) AS in_dataframe,
+       COALESCE(b.f, false) AS in_sql
+FROM (SELECT DISTINCT CAST({key} AS VARCHAR) AS id, true AS f FROM ({frame_sql})) a
+FULL OUTER JOIN (SELECT DISTINCT CAST({key} AS VARCHAR) AS id, true AS f FROM ({sql_sql})) b
+ON a.id IS NOT DISTINCT FROM b.id""")
+    return " UNION ALL ".join(parts)
+
+
+REPORT_FORM_DIFF_CHECK_SQL = _form_diff_check_sql()

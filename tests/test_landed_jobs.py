@@ -66,6 +66,7 @@ CASES = [
     (jobs.recovered_partition_rows, jobs.RECOVERED_PARTITION_ROWS_SQL),
     (jobs.frequent_pairs, baskets.FREQUENT_PAIRS_SQL),
     (jobs.late_lines, orderlog.LATE_LINES_SQL),
+    (jobs.report_form_diff, reports.REPORT_FORM_DIFF_CHECK_SQL),
     (jobs.resent_orders, orderlog.RESENT_ORDERS_SQL),
     (jobs.co_purchase_rules, baskets.CO_PURCHASE_RULES_SQL),
 ]
