@@ -38,6 +38,7 @@ from basketry.operators.ranking import (
     with_position,
 )
 from basketry.plans.reports import category_units, rank_customers
+from basketry.session import run_folder
 from basketry.sinks.publish import stamp_load_date
 
 _INT_QTY = sql_whole("qty")
@@ -171,6 +172,11 @@ def top_customers_with_ties(purchases: DataFrame, shoppers: DataFrame, k: int =
     the cutoff is found with a bounded top-k and applied as a filter.
     """
     groups = rank_customers(purchases, shoppers).where(F.col("quantity").isNotNull())
+    # The groups feed both the cutoff and the filter: write them once to the
+    # shared folder rather than aggregating the purchase lines twice.
+    cut_to = run_folder(groups.sparkSession, "ties")
+    groups.write.parquet(cut_to)
+    groups = groups.sparkSession.read.parquet(cut_to)
     cutoff = top_rows(groups.select("quantity"), [F.col("quantity").desc()], k).agg(F.min("quantity"))
     kept = groups.where(F.col("quantity") >= cutoff.scalar())
     # Every group with more units than a kept group is kept too, so ranking the
@@ -252,7 +258,9 @@ WHERE product_id IS NOT NULL
 def category_sales_share(purchases: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Units per (category id, name) and each one's share of all categorised units."""
     units = category_units(purchases, products, categories).withColumnRenamed("quantity", "units")
-    total = units.agg(F.sum("units")).scalar()
+    # One row per category of the category feed, a small fixed table: the
+    # grand total is a window over all of them, computed in the same pass.
+    total = F.sum("units").over(Window.partitionBy())
     return units.select(
         "category_id", "name", "units", F.try_divide(F.col("units").cast("double"), total).alias("share")
     )

@@ -116,11 +116,17 @@ def stamp_load_date(df: DataFrame, load_date: dt.date | str | None = None) -> Da
     return df.withColumn(PARTITION_COLUMN, value)
 
 
+# Published files are read with multi-line parsing, one task per file, so
+# files are capped in rows to keep read tasks small.
+MAX_ROWS_PER_FILE = 2_000_000
+
+
 def write_partitioned(df: DataFrame, path: str, mode: str = "static") -> None:
     """Writes rows as ';' text partitioned by load date, replacing the path (static) or only the written dates (dynamic)."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .options(**TABLE_TEXT_OPTIONS, **_WRITE_ONLY_OPTIONS)
         .partitionBy(PARTITION_COLUMN)
         .csv(path)

@@ -112,3 +112,13 @@ def test_top_k_plans_without_full_sort_or_python(shop):
         .executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("report", ["top_customers", "least_sold_products", "most_orders_customer"])
+def test_lines_are_totalled_before_the_dimension_join(shop, report):
+    t, _ = shop
+    dim = t["products"] if report == "least_sold_products" else t["shoppers"]
+    df = getattr(reports, report)(t["purchases"], dim)
+    lines = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    join_at = next(i for i, line in enumerate(lines) if "Join Inner" in line)
+    assert any("Aggregate" in line for line in lines[join_at + 1:])
