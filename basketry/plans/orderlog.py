@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import tilllog, tilltime
-from basketry.functions.numbers import sql_whole
+from basketry.functions.numbers import sql_whole, whole_number
 from basketry.functions.tilllog import sql_field, sql_n_fields
 from basketry.functions.tilltime import (
     sql_legacy_day,
@@ -31,7 +31,6 @@ from basketry.functions.tilltime import (
     sql_order_time,
     sql_parse_stamp,
 )
-from basketry.functions.numbers import whole_number
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

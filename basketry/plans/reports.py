@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import (
-    decimal_number,
     sql_decimal,
     sql_whole,
     sql_whole64,

@@ -1,6 +1,5 @@
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
