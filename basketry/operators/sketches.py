@@ -45,16 +45,14 @@ def distinct_per_group(
     return joined.select(group, estimate.cast("bigint").alias(name))
 
 
-def _reduce_counters(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keeps at most ``k`` counters: subtracts the (k+1)-th largest count from all. Returns counters and decrement."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    reduced = counts - cut
-    return reduced[reduced > 0], cut
+def _summarise_partition(k: int, column: str):
+    """The per-task Arrow function building a Misra-Gries summary of ``k`` counters.
 
+    Built as a closure so that it is shipped to workers by value and needs
+    only pandas and pyarrow there. It emits the counters and, as a row with a
+    NULL value, the total decrement applied.
+    """
 
-def _summarise_partition(k: int, column: str):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = pd.Series(dtype="int64")
         decrement = 0
@@ -65,8 +63,12 @@ def _summarise_partition(k: int, column: str):
             vc = values.value_counts()
             fresh = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_pylist(), dtype="int64")
             counters = counters.add(fresh, fill_value=0).astype("int64")
-            counters, cut = _reduce_counters(counters, k)
-            decrement += cut
+            if len(counters) > k:
+                # Keep at most k counters: subtract the (k+1)-th largest count from all.
+                cut = int(counters.nlargest(k + 1).iloc[-1])
+                counters = counters - cut
+                counters = counters[counters > 0]
+                decrement += cut
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counters.index), pa.string()), pa.array(counters.to_numpy(), pa.int64()),
              pa.array([0] * len(counters), pa.int64())],
