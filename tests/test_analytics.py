@@ -93,3 +93,33 @@ def test_normalised_ids_flag_collisions(spark):
     assert got[("order", "WEB-5")] == (None, False)
     assert got[("customer", "07")] == (7, True)
     assert got[("product", "2")] == (2, False)
+
+
+def test_hot_shopper_join_is_split_by_adaptive_execution(spark):
+    from basketry.plans import sales
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rnd = random.Random(9)
+        # Made-up lines: shopper "7" holds a third of them.
+        lines = [(str(i), "7" if i % 3 == 0 else str(rnd.randrange(1, 500)), "p", "1") for i in range(30000)]
+        purchases = spark.createDataFrame(lines, "order_id string, customer_id string, product_id string, qty string")
+        shoppers = spark.createDataFrame([(str(i), f"n{i}") for i in range(1, 500)], "customer_id string, name string")
+        joined = sales.lines_with_shopper(purchases, shoppers)
+        assert len(joined.collect()) == 30000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
