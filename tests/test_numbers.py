@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import numbers
 
-# (text, whole number, decimal number); odd spellings as typed at a till.
+# (text, whole number, decimal number); odd spellings as typed at a till, made up for the test.
 CASES = [
     ("007", 7, 7.0),
     ("2.7", 2, 2.7),

@@ -9,6 +9,7 @@ from basketry.sources.catalog import read_published_path, table_labels
 
 @pytest.fixture
 def notes(spark):
+    # A publishing note made up for the test.
     return spark.createDataFrame(
         [("cats", "TRUE", "Catégories de l'été; \"as is\"")], "table_name string, published string, description string"
     )

@@ -4,6 +4,7 @@ import pytest
 
 from basketry.plans import reports
 
+# A small shop made up for the test.
 SHOPPERS = [("1", "Ana"), ("2", "Bo"), ("3", "Cy"), ("4", "Dee")]
 PRODUCTS = [("10", "tea", "1"), ("11", "coffee", "1"), ("12", "soap", "2"), ("13", "pen", "3"),
             ("14", "ink", "9"), ("15", "cup", "4")]

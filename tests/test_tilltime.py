@@ -5,7 +5,7 @@ import pytest
 
 from basketry.functions import tilltime
 
-# stamp text -> (day, time, legacy day, legacy time)
+# stamp text -> (day, time, legacy day, legacy time); stamps made up for the test.
 CASES = {
     "15/03/2021 14:27": ("2021-03-15", "14:27:00", "2021-03-74", "14:03:00"),
     "27/12/2021 09:05": ("2021-12-27", "09:05:00", "2022-12-361", "09:12:00"),
