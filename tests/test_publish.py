@@ -101,3 +101,13 @@ def test_rerun_after_interrupted_publish_equals_clean_run(spark, scratch):
     pub.publish(spark, df, "resumed", path, "2026-07-01")
     assert spark.table("resumed").count() == 10
     assert labels(spark, "resumed")["size"] == "big"
+
+
+def test_unregistered_partition_is_not_read_through_the_table(spark, scratch):
+    df = spark.createDataFrame([("1",), ("2",)], "k string")
+    path = os.path.join(scratch, "registered")
+    pub.publish(spark, df, "registered", path, "2026-07-01", mode="dynamic")
+    pub.write_partitioned(pub.stamp_load_date(df, "2026-07-02"), path, mode="dynamic")
+    assert [str(r[0]) for r in spark.table("registered").select("load_date").distinct().collect()] == ["2026-07-01"]
+    pub.recover_partitions(spark, "registered")
+    assert spark.table("registered").count() == 4
