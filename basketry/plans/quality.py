@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import (
@@ -44,12 +44,15 @@ def normalize_purchase_ids(purchases: DataFrame) -> DataFrame:
         ],
     ).distinct()
     valued = raw.withColumn("value", plain_id("raw_id"))
-    spellings = (
-        valued.where(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return valued.join(spellings, ["kind", "value"], "left").select(
-        "kind", "raw_id", "value", F.coalesce(F.col("_n") > 1, F.lit(False)).alias("collides")
+    # Ids that spell no number never collide; keeping them out of the join
+    # keeps their NULL value from piling up in one join partition.
+    numeric = valued.where(F.col("value").isNotNull())
+    spellings = numeric.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
+    collisions = numeric.join(spellings, ["kind", "value"]).select(
+        "kind", "raw_id", "value", (F.col("_n") > 1).alias("collides")
     )
+    others = valued.where(F.col("value").isNull()).select("kind", "raw_id", "value", F.lit(False).alias("collides"))
+    return collisions.unionByName(others)
 
 
 NORMALIZE_PURCHASE_IDS_SQL = f"""
@@ -139,12 +142,25 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM m UNPIVOT (value FOR metric I
 """
 
 
+def _lookup_key(key: str) -> Column:
+    """The id as join key; a NULL id, which can never match, becomes a spread-out value no id can equal."""
+    spread = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*PURCHASE_COLUMNS), F.lit(4096)).cast("string"))
+    return F.coalesce(F.col(key), spread)
+
+
 def quarantine_orphan_purchases(purchases: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchase lines whose buyer or product is missing from the feeds, with reason 'customer', 'product' or 'both'."""
+    """Purchase lines whose buyer or product is missing from the feeds, with reason 'customer', 'product' or 'both'.
+
+    Every line is kept through two left joins, so NULL ids are given distinct
+    never-matching join keys (a NUL character and a hash bucket, which feed ids do
+    not hold): otherwise all of them would meet in one task.
+    """
+    known_c = _known_ids(shoppers, "customer_id", "_c").withColumnRenamed("customer_id", "_ck")
+    known_p = _known_ids(products, "product_id", "_p").withColumnRenamed("product_id", "_pk")
     looked_up = (
-        purchases.select(*PURCHASE_COLUMNS)
-        .join(_known_ids(shoppers, "customer_id", "_c"), "customer_id", "left")
-        .join(_known_ids(products, "product_id", "_p"), "product_id", "left")
+        purchases.select(*PURCHASE_COLUMNS, _lookup_key("customer_id").alias("_ck"), _lookup_key("product_id").alias("_pk"))
+        .join(known_c, "_ck", "left")
+        .join(known_p, "_pk", "left")
     )
     reason = (
         F.when(F.col("_c").isNull() & F.col("_p").isNull(), "both")
