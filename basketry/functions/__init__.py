@@ -1,0 +1 @@
+"""Column expressions: lenient numbers, till stamps and till-log fields."""

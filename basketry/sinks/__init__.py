@@ -1,0 +1 @@
+"""Publishing DataFrames as labelled, load-date partitioned external tables."""

@@ -1,0 +1 @@
+"""Readers: delimited feeds, raw text lines, landed Parquet tables and published tables."""
