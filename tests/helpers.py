@@ -3,7 +3,9 @@ import math
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        # Sums of doubles depend on the order they are added in; compare to
+        # ten significant digits.
+        return "nan" if math.isnan(v) else float(f"{v:.10g}")
     return v
 
 

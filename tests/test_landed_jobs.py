@@ -72,11 +72,37 @@ CASES = [
 ]
 
 
+FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_statement(spark, small_dir, duck, job, sql):
     df = job(spark, small_dir)
     assert rows(df) == duck_rows(duck, sql)
     assert df.columns == [d[0] for d in duck.execute(sql).description]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in FORBIDDEN_IN_PLANS)
+
+
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    import os
+
+    import duckdb
+
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    con = duckdb.connect()
+    for t in ["purchase_lines", "shoppers", "catalog_products", "shop_categories", "order_log_lines", "publish_notes"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_statement_on_odd_rows(spark, odd, job, sql):
+    folder, con = odd
+    assert rows(job(spark, folder)) == duck_rows(con, sql)
 
 
 def test_approximate_jobs_respect_their_bounds(spark, small_dir, duck):
