@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 # padded to four digits, one pattern per year length. A '#' is put in front of
 # the text first and only a matching pattern removes it, so text that matches
 # none keeps it and fails the cast; the patterns after a match fail on their
-# first character.
-_STAMP_PATTERN = "^# *0*([0-9]{{1,2}})/0*([0-9]{{1,2}})/0*({year}) +0*([0-9]{{1,2}}):0*([0-9]{{1,2}})(?s).*$"
+# first character. The minute may not run on into further digits.
+_STAMP_PATTERN = "^# *0*([0-9]{{1,2}})/0*([0-9]{{1,2}})/0*({year}) +0*([0-9]{{1,2}}):0*([0-9]{{1,2}})(?![0-9])(?s).*$"
 _YEAR_FORMS = [("[1-9][0-9]{3}", ""), ("[1-9][0-9]{2}", "0"), ("[1-9][0-9]", "00"), ("[1-9]", "000")]
 
 

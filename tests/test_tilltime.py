@@ -18,6 +18,11 @@ CASES = {
     "15/03/2021 10:60": (None, None, None, None),
     "2021-03-15 10:00": (None, None, None, None),
     "": (None, None, None, None),
+    "15/03/2021 14:275": (None, None, None, None),
+    "15/03/2021 14:27x": ("2021-03-15", "14:27:00", "2021-03-74", "14:03:00"),
+    "015/003/02021 009:007": ("2021-03-15", "09:07:00", "2021-03-74", "09:03:00"),
+    "1/1/5 10:00": ("0005-01-01", "10:00:00", "5-01-01", "10:01:00"),
+    "15/03/20210 10:00": (None, None, None, None),
 }
 
 
