@@ -175,10 +175,14 @@ WITH totals AS (
 SELECT r.product_id, p.name, r.qt FROM ranked r JOIN {{products}} p ON r.product_id = p.product_id
 """
 
+# Lines are totalled per product before the product join: the same sums, but
+# the join sees one row per product instead of one per purchase line.
 TOP_CATEGORIES_SQL = f"""
-WITH totals AS (
-  SELECT p.category_id, SUM({sql_decimal('a.qty')}) AS qt
-  FROM {{purchases}} a JOIN {{products}} p ON a.product_id = p.product_id
+WITH per_product AS (
+  SELECT product_id, SUM({_NUM_QTY}) AS qt FROM {{purchases}} WHERE product_id IS NOT NULL GROUP BY product_id
+), totals AS (
+  SELECT p.category_id, SUM(pp.qt) AS qt
+  FROM per_product pp JOIN {{products}} p ON pp.product_id = p.product_id
   GROUP BY p.category_id
 )
 SELECT c.category_id, c.name, t.qt

@@ -427,11 +427,15 @@ JOIN shop_categories c ON p.category_id = c.category_id
 
 def category_decimal_totals(purchases: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Category names joined to decimal unit totals per product category id; no limit."""
+    per_product = (
+        purchases.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum(decimal_number("qty")).alias("qt"))
+    )
     totals = (
-        purchases.select("product_id", "qty")
-        .join(products.select("product_id", "category_id"), "product_id")
+        per_product.join(products.select("product_id", "category_id"), "product_id")
         .groupBy("category_id")
-        .agg(F.sum(decimal_number("qty")).alias("qt"))
+        .agg(F.sum("qt").alias("qt"))
     )
     return categories.select("category_id", "name").join(totals, "category_id").select("category_id", "name", "qt")
 
