@@ -121,25 +121,37 @@ def stamp_load_date(df: DataFrame, load_date: dt.date | str | None = None) -> Da
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "static") -> None:
-    """Writes rows as ';' text partitioned by load date, replacing the path (static) or only the written dates (dynamic)."""
-    (
+FORMATS = ("csv", "parquet")
+
+
+def write_partitioned(df: DataFrame, path: str, mode: str = "static", fmt: str = "csv") -> None:
+    """Writes rows partitioned by load date, replacing the path (static) or only the written dates (dynamic).
+
+    ``fmt`` 'csv' writes the ';' text layout; 'parquet' writes columnar files,
+    which later scans read vectorised, split and column-pruned.
+    """
+    writer = (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .options(**TABLE_TEXT_OPTIONS, **_WRITE_ONLY_OPTIONS)
         .partitionBy(PARTITION_COLUMN)
-        .csv(path)
     )
+    if fmt == "csv":
+        writer.options(**TABLE_TEXT_OPTIONS, **_WRITE_ONLY_OPTIONS).csv(path)
+    else:
+        writer.parquet(path)
 
 
-def register_external_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> None:
-    """Drops any table ``name`` and creates an external text table over ``path`` with ``df``'s columns."""
+def register_external_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: str = "csv") -> None:
+    """Drops any table ``name`` and creates an external table over ``path`` with ``df``'s columns."""
     ident = quote_identifier(name)
-    options = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in TABLE_TEXT_OPTIONS.items())
+    options = ""
+    if fmt == "csv":
+        pairs = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in TABLE_TEXT_OPTIONS.items())
+        options = f" OPTIONS ({pairs})"
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
     spark.sql(
-        f"CREATE TABLE {ident} ({_column_ddl(df)}) USING csv OPTIONS ({options}) "
+        f"CREATE TABLE {ident} ({_column_ddl(df)}) USING {fmt}{options} "
         f"PARTITIONED BY ({quote_identifier(PARTITION_COLUMN)}) LOCATION {sql_string(path)}"
     )
 
@@ -172,23 +184,27 @@ def publish(
     load_date: dt.date | str | None = None,
     notes: DataFrame | None = None,
     mode: str = "static",
+    fmt: str = "csv",
 ) -> Published:
     """Publishes ``df`` as table ``name`` over ``path``; see the module description.
 
     ``df`` gets ``load_date`` (replacing any column of that name). ``mode`` is
     'static' (the default: earlier dates at the path are removed) or 'dynamic'
     (only the dates written are replaced, earlier ones stay registered).
+    ``fmt`` is 'csv' (the ';' text layout, the default) or 'parquet'.
     """
     if mode not in ("static", "dynamic"):
         raise ValueError(f"unknown overwrite mode {mode!r}")
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown table format {fmt!r}")
     if reads_from(df, path):
         raise ValueError(f"refusing to publish {name} into {path}: the input is read from there")
     stamped = stamp_load_date(df, load_date)
     observation = Observation(f"publish_{name}")
     counted = stamped.observe(observation, F.count(F.lit(1)).alias("rows"))
-    write_partitioned(counted, path, mode)
+    write_partitioned(counted, path, mode, fmt)
     rows = int(observation.get["rows"])
-    register_external_table(spark, stamped, name, path)
+    register_external_table(spark, stamped, name, path, fmt)
     recover_partitions(spark, name)
     labels = labels_for(stamped, name, rows, notes_lookup(notes, name))
     set_labels(spark, name, labels)

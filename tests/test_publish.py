@@ -111,3 +111,12 @@ def test_unregistered_partition_is_not_read_through_the_table(spark, scratch):
     assert [str(r[0]) for r in spark.table("registered").select("load_date").distinct().collect()] == ["2026-07-01"]
     pub.recover_partitions(spark, "registered")
     assert spark.table("registered").count() == 4
+
+
+def test_parquet_tables_round_trip_with_the_same_labels(spark, scratch):
+    # Made-up values including NULL, empty and padded text.
+    df = spark.createDataFrame([("1", None), ("2", ""), ("3", " x ")], "k string, v string")
+    result = pub.publish(spark, df, "columnar", os.path.join(scratch, "columnar"), "2026-07-01", fmt="parquet")
+    assert result.labels == {"published": "true", "schema": "k string, v string, load_date date", "size": "small"}
+    assert sorted((r["k"], r["v"]) for r in spark.table("columnar").collect()) == [("1", None), ("2", ""), ("3", " x ")]
+    assert "parquet" in spark.sql("DESCRIBE TABLE EXTENDED columnar").where("col_name = 'Provider'").first()[1]
