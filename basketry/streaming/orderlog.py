@@ -5,9 +5,10 @@ Structured Streaming, keep their progress in a checkpoint folder, and can be
 stopped and restarted at any time without losing or doubling a line:
 
 * :func:`start_log_ingestion` parses raw log files as they arrive (each file's
-  header dropped, short lines set aside) into an order-row landing table,
-  written by Spark's exactly-once file sink. :func:`publish_landed_orders`
-  then publishes the landed rows like the batch ingestion.
+  header dropped, short lines quarantined) into an order-row landing table,
+  each micro-batch written idempotently under its batch id.
+  :func:`publish_landed_orders` then publishes the landed rows like the batch
+  ingestion.
 * :func:`start_hourly_counts` keeps running line counts per order day and
   hour. It keeps every hour's count in state, so a line however late still
   updates its hour; the result table is rewritten from state each trigger.
@@ -36,16 +37,27 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch-{batch_id:012d}"
+
+
 def start_log_ingestion(
     spark: SparkSession,
     source: str,
     landing: str,
     checkpoint: str,
+    quarantine: str | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Streams raw log files under ``source`` (a folder or glob) into Parquet order rows at ``landing``."""
+    """Streams raw log files under ``source`` (a folder or glob) into Parquet order rows under ``landing``.
+
+    Each micro-batch writes its order rows, and its short lines under
+    ``quarantine`` when given, into folders named by the batch id with
+    overwrite: a batch replayed after a restart replaces its own output, so
+    every line lands exactly once.
+    """
     raw = (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
         .text(source)
@@ -56,9 +68,24 @@ def start_log_ingestion(
         )
     )
     lines = mark_file_headers(raw).where(~F.col("is_header")).select("value")
-    orders, _ = orders_from_lines(lines)
-    writer = orders.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start(landing)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            orders, short = orders_from_lines(batch)
+            orders.write.mode("overwrite").parquet(_batch_folder(landing, batch_id))
+            if quarantine:
+                short.write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        finally:
+            batch.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_landed_orders(spark: SparkSession, landing: str) -> DataFrame:
+    """The order rows written so far by :func:`start_log_ingestion`."""
+    return spark.read.parquet(f"{landing}/batch-*")
 
 
 def publish_landed_orders(
@@ -70,7 +97,7 @@ def publish_landed_orders(
     name: str = ORDER_LOG_TABLE,
 ) -> Published:
     """Publishes the order rows landed by :func:`start_log_ingestion` as the order-log table."""
-    return publish(spark, spark.read.parquet(landing), name, table_path, load_date, notes)
+    return publish(spark, read_landed_orders(spark, landing), name, table_path, load_date, notes)
 
 
 def _log_rows(lines: DataFrame) -> DataFrame:

@@ -63,16 +63,19 @@ def test_streamed_raw_logs_equal_batch_ingestion(spark, scratch):
         "b.txt": ["order_id#####ordered_at#####till", "3#####02/03/2026 11:30#####2", "",
                   "order_id#####ordered_at#####till", "1#####01/03/2026 9:05#####4#####fix"],
     }
-    incoming, landing, ckpt = (os.path.join(scratch, x) for x in ("incoming", "landing", "ckpt"))
+    incoming, landing, ckpt, held = (os.path.join(scratch, x) for x in ("incoming", "landing", "ckpt", "held"))
     for name, content in files.items():
         os.makedirs(os.path.join(incoming, name), exist_ok=True)
         with open(os.path.join(incoming, name, "part.txt"), "w") as f:
             f.write("\n".join(content) + "\n")
-        log_stream.start_log_ingestion(spark, os.path.join(incoming, "*"), landing, ckpt).awaitTermination()
-    streamed = sorted(map(tuple, spark.read.parquet(landing).collect()), key=str)
+        log_stream.start_log_ingestion(spark, os.path.join(incoming, "*"), landing, ckpt,
+                                       quarantine=held).awaitTermination()
+    streamed = sorted(map(tuple, log_stream.read_landed_orders(spark, landing).collect()), key=str)
     batch_lines = spark.createDataFrame(
         [(n, i + 1, v) for n, c in files.items() for i, v in enumerate(c)], "source_file string, line_no bigint, value string")
     batch, _ = ingest.orders_from_lines(orderlog.data_lines(batch_lines).select("value"))
     assert streamed == sorted(map(tuple, batch.collect()), key=str)
     assert len(streamed) == 4
-    assert spark.read.parquet(landing).where(F.col("till") == "4").count() == 1
+    assert log_stream.read_landed_orders(spark, landing).where(F.col("till") == "4").count() == 1
+    assert sorted(r["value"] for r in spark.read.parquet(os.path.join(held, "batch-*")).collect()) == [
+        "", "2#####01/03/2026 10:00"]
