@@ -88,7 +88,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     )
     cut = run_folder(spark, "numbered")
     sorted_rows.write.parquet(cut)
-    sorted_rows = spark.read.parquet(cut)
+    sorted_rows = spark.read.schema(sorted_rows.schema).parquet(cut)
     per_part = sorted_rows.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
     )

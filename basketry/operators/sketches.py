@@ -106,7 +106,7 @@ def heavy_hitters(df: DataFrame, column: str, top: int, k: int) -> DataFrame:
     # scalars below and the final ranking read it instead of re-scanning.
     cut_to = run_folder(spark, "heavy_hitters")
     merged.write.parquet(cut_to)
-    merged = spark.read.parquet(cut_to)
+    merged = spark.read.schema(merged.schema).parquet(cut_to)
     decrement = merged.agg(F.sum("decrement")).scalar()
     counters = merged.where(F.col("value").isNotNull() & (F.col("count") > 0)).select("value", "count")
     # Reduce the merged counters to k again: subtract the (k+1)-th largest count.

@@ -176,7 +176,7 @@ def top_customers_with_ties(purchases: DataFrame, shoppers: DataFrame, k: int =
     # shared folder rather than aggregating the purchase lines twice.
     cut_to = run_folder(groups.sparkSession, "ties")
     groups.write.parquet(cut_to)
-    groups = groups.sparkSession.read.parquet(cut_to)
+    groups = groups.sparkSession.read.schema(groups.schema).parquet(cut_to)
     cutoff = top_rows(groups.select("quantity"), [F.col("quantity").desc()], k).agg(F.min("quantity"))
     kept = groups.where(F.col("quantity") >= cutoff.scalar())
     # Every group with more units than a kept group is kept too, so ranking the

@@ -123,3 +123,15 @@ def test_hot_shopper_join_is_split_by_adaptive_execution(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_empty_inputs_give_empty_results(spark):
+    from basketry.plans import sales
+
+    empty = spark.createDataFrame([], "p string, v int")
+    assert ranking.number_rows(empty, [F.col("v").asc()]).count() == 0
+    assert sketches.heavy_hitters(empty, "p", 5, 10).count() == 0
+    lines = spark.createDataFrame([], "order_id string, customer_id string, product_id string, qty string")
+    people = spark.createDataFrame([], "customer_id string, name string")
+    assert sales.top_customers_with_ties(lines, people).count() == 0
+    assert sales.rank_all_customers(lines, people).count() == 0
