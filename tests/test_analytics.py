@@ -135,3 +135,12 @@ def test_empty_inputs_give_empty_results(spark):
     people = spark.createDataFrame([], "customer_id string, name string")
     assert sales.top_customers_with_ties(lines, people).count() == 0
     assert sales.rank_all_customers(lines, people).count() == 0
+
+
+def test_empty_purchases_give_empty_baskets_and_recommendations(spark):
+    from basketry.plans import segments
+
+    lines = spark.createDataFrame([], "order_id string, customer_id string, product_id string, qty string")
+    assert baskets.frequent_pairs(lines).count() == 0
+    assert baskets.co_purchase_rules(lines).count() == 0
+    assert segments.product_recommendations(lines).count() == 0
