@@ -36,13 +36,14 @@ def _known_ids(dim: DataFrame, key: str, flag: str) -> DataFrame:
 def normalize_purchase_ids(purchases: DataFrame) -> DataFrame:
     """Each distinct raw order, customer and product id text with the number it spells and a collision flag."""
     kinds = [("order", "order_id"), ("customer", "customer_id"), ("product", "product_id")]
-    raw = reduce(
-        DataFrame.unionByName,
-        [
-            purchases.select(F.lit(kind).alias("kind"), F.col(col).alias("raw_id")).where(F.col(col).isNotNull())
-            for kind, col in kinds
-        ],
-    ).distinct()
+    # One scan: each line yields its three ids, deduplicated with a map-side combine.
+    ids = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("raw_id")) for kind, col in kinds])
+    raw = (
+        purchases.select(F.explode(ids).alias("i"))
+        .select("i.kind", "i.raw_id")
+        .where(F.col("raw_id").isNotNull())
+        .distinct()
+    )
     valued = raw.withColumn("value", plain_id("raw_id"))
     # Ids that spell no number never collide; keeping them out of the join
     # keeps their NULL value from piling up in one join partition.
