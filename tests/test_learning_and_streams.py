@@ -79,3 +79,24 @@ def test_streamed_raw_logs_equal_batch_ingestion(spark, scratch):
     assert log_stream.read_landed_orders(spark, landing).where(F.col("till") == "4").count() == 1
     assert sorted(r["value"] for r in spark.read.parquet(os.path.join(held, "batch-*")).collect()) == [
         "", "2#####01/03/2026 10:00"]
+
+
+def test_watermark_drops_lines_later_than_allowed(spark, scratch):
+    # Made-up till lines arriving in three waves; the 07:15 line comes after 12:30 was seen.
+    waves = [
+        ["1#####01/03/2026 08:10#####1", "2#####01/03/2026 09:20#####1", "3#####01/03/2026 12:30#####1"],
+        ["4#####01/03/2026 07:15#####1", "5#####01/03/2026 15:00#####1"],
+        ["6#####01/03/2026 20:00#####1"],
+    ]
+    incoming, result, ckpt = (os.path.join(scratch, x) for x in ("incoming", "result", "ckpt"))
+    for i, wave in enumerate(waves):
+        rows = [(f"f{i}.txt", 1, "order_id#####ordered_at#####till")]
+        rows += [(f"f{i}.txt", n + 2, v) for n, v in enumerate(wave)]
+        # One file per wave, as a till file arrives whole.
+        spark.createDataFrame(rows, "source_file string, line_no bigint, value string").coalesce(1).write.parquet(
+            os.path.join(incoming, f"{i:03d}"))
+        log_stream.start_hourly_counts_with_watermark(
+            spark, os.path.join(incoming, "*"), result, ckpt, delay="2 hours").awaitTermination()
+    got = {(r["order_day"], r["hour"]): r["lines"] for r in spark.read.parquet(result).collect()}
+    assert ("2026-03-01", 7) not in got
+    assert got[("2026-03-01", 8)] == 1 and got[("2026-03-01", 9)] == 1 and got[("2026-03-01", 12)] == 1
