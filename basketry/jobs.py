@@ -35,110 +35,134 @@ def _landed(spark: SparkSession, folder: str) -> Landed:
 # --- sales analytics ----------------------------------------------------------------
 
 def customer_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer id text (NULL a group): lines, units, distinct orders, and whether the shopper exists."""
     t = _landed(spark, folder)
     return sales.customer_purchase_totals(t.purchase_lines, t.shoppers)
 
 
 def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and units for every catalogued product id, unsold ones with zero."""
     t = _landed(spark, folder)
     return sales.product_sales_totals(t.purchase_lines, t.catalog_products)
 
 
 def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct catalogue rows whose product id text no purchase line names."""
     t = _landed(spark, folder)
     return sales.unsold_products(t.purchase_lines, t.catalog_products)
 
 
 def category_sales_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per (category id, name) and each one's share of all categorised units."""
     t = _landed(spark, folder)
     return sales.category_sales_share(t.purchase_lines, t.catalog_products, t.shop_categories)
 
 
 def top_customers_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Within each product category, the ``k`` customers with the most units, with their position."""
     t = _landed(spark, folder)
     return sales.top_customers_per_category(t.purchase_lines, t.catalog_products)
 
 
 def category_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per (category, product), per category, and overall, marked by ``level``."""
     t = _landed(spark, folder)
     return sales.category_product_rollup(t.purchase_lines, t.catalog_products)
 
 
 def order_basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id text: lines, distinct products and units."""
     return sales.order_basket_sizes(_landed(spark, folder).purchase_lines)
 
 
 def units_per_customer_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Decimal units per customer id text, NULL a group too."""
     return sales.units_per_customer_text(_landed(spark, folder).purchase_lines)
 
 
 def orders_per_customer_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per customer id text, as order id texts and as numeric order ids."""
     return sales.orders_per_customer_text(_landed(spark, folder).purchase_lines)
 
 
 def units_per_product_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-number units per product id text, NULL a group too."""
     return sales.units_per_product_text(_landed(spark, folder).purchase_lines)
 
 
 def top_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` customer id texts with the most whole-number units, NULL totals last, with position."""
     return sales.top_customer_ids(_landed(spark, folder).purchase_lines)
 
 
 def bottom_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` product id texts with the fewest whole-number units, NULL totals first, with position."""
     return sales.bottom_product_ids(_landed(spark, folder).purchase_lines)
 
 
 def quantity_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct quantity text with its lenient whole-number and decimal readings."""
     return sales.quantity_readings(_landed(spark, folder).purchase_lines)
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, buyers with at least two distinct orders, and their share."""
     return sales.repeat_purchase_rate(_landed(spark, folder).purchase_lines)
 
 
 def rank_all_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (customer id, name) group of the top-customers report with its position in the full ranking."""
     t = _landed(spark, folder)
     return sales.rank_all_customers(t.purchase_lines, t.shoppers)
 
 
 def top_customers_with_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer groups ranked in the top ``k`` by units, keeping everyone tied at the cutoff."""
     t = _landed(spark, folder)
     return sales.top_customers_with_ties(t.purchase_lines, t.shoppers)
 
 
 def select_alias(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase lines as order_id, buyer_id, product_id and whole-number units."""
     return sales.select_alias(_landed(spark, folder).purchase_lines)
 
 
 def with_manager(spark: SparkSession, folder: str) -> DataFrame:
+    """Adds the constant 32-bit ``manager_id``."""
     return sales.with_manager(_landed(spark, folder).purchase_lines.select(*quality.PURCHASE_COLUMNS))
 
 
 def shoppers_with_load_date(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """Stamps every row with the run's load date (today when not given, fixed once per plan)."""
     return sales.with_load_date(_landed(spark, folder).shoppers, load_date)
 
 
 def lines_with_shopper(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase line with the name of every shopper row of equal customer id text."""
     t = _landed(spark, folder)
     return sales.lines_with_shopper(t.purchase_lines, t.shoppers)
 
 
 def lines_with_product_and_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase lines joined to their products and those to their categories."""
     t = _landed(spark, folder)
     return sales.lines_with_product_and_category(t.purchase_lines, t.catalog_products, t.shop_categories)
 
 
 def lines_with_category_name(spark: SparkSession, folder: str) -> DataFrame:
+    """product_id, category_id, the category's name and qty; each join key once, the product's name dropped."""
     t = _landed(spark, folder)
     return sales.lines_with_category_name(t.purchase_lines, t.catalog_products, t.shop_categories)
 
 
 def category_decimal_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Category names joined to decimal unit totals per product category id; no limit."""
     t = _landed(spark, folder)
     return sales.category_decimal_totals(t.purchase_lines, t.catalog_products, t.shop_categories)
 
 
 def most_bought_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the ``k`` product ids with the most purchase lines, ranked before the name lookup."""
     t = _landed(spark, folder)
     return sales.most_bought_product_names(t.purchase_lines, t.catalog_products)
 
@@ -146,24 +170,29 @@ def most_bought_product_names(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality -------------------------------------------------------------------
 
 def normalize_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw order, customer and product id text with the number it spells and a collision flag."""
     return quality.normalize_purchase_ids(_landed(spark, folder).purchase_lines)
 
 
 def purchase_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per kind of dirt in the purchase lines, with how many lines show it."""
     t = _landed(spark, folder)
     return quality.purchase_data_quality(t.purchase_lines, t.shoppers, t.catalog_products)
 
 
 def quarantine_orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase lines whose buyer or product is missing from the feeds, with reason 'customer', 'product' or 'both'."""
     t = _landed(spark, folder)
     return quality.quarantine_orphan_purchases(t.purchase_lines, t.shoppers, t.catalog_products)
 
 
 def dedupe_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct purchase line (NULL equal to NULL) with how many copies arrived."""
     return quality.dedupe_purchase_lines(_landed(spark, folder).purchase_lines)
 
 
 def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per feed, repeats and NULLs counted; for the till log, data lines (all but each file's line 1)."""
     t = _landed(spark, folder)
     feeds = {
         "purchase_lines": t.purchase_lines,
@@ -177,49 +206,60 @@ def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- till log -----------------------------------------------------------------------
 
 def daily_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order day: log rows (repeats and late lines counted) and distinct order ids."""
     return orderlog.daily_order_counts(_landed(spark, folder).order_log_lines)
 
 
 def till_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows per (till text, order day, hour of day)."""
     return orderlog.till_hourly_load(_landed(spark, folder).order_log_lines)
 
 
 def order_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order key from its latest log line."""
     return orderlog.order_table(_landed(spark, folder).order_log_lines)
 
 
 def quarantine_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines that cannot become a complete order row, with reason 'short' or 'bad_time'."""
     return orderlog.quarantine_lines(_landed(spark, folder).order_log_lines)
 
 
 def stamp_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct stamp text of complete data lines with its parsed local date-time."""
     return orderlog.stamp_readings(_landed(spark, folder).order_log_lines)
 
 
 def day_renderings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct valid stamp with its day as 'yyyy-MM-dd' and in the legacy week-year rendering."""
     return orderlog.day_renderings(_landed(spark, folder).order_log_lines)
 
 
 def time_renderings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct valid stamp with its time as 'HH:mm:00' and in the legacy hour-month rendering."""
     return orderlog.time_renderings(_landed(spark, folder).order_log_lines)
 
 
 def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids on exactly one side: in the purchase lines only, or in the till log only."""
     t = _landed(spark, folder)
     return orderlog.reconcile_orders(t.purchase_lines, t.order_log_lines)
 
 
 def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: first and last timed order and how many orders have a time."""
     t = _landed(spark, folder)
     return orderlog.customer_order_span(t.purchase_lines, t.order_log_lines)
 
 
 def customer_rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: distinct orders, units, the last order day from the till log and days since it."""
     t = _landed(spark, folder)
     return orderlog.customer_rfm_features(t.purchase_lines, t.order_log_lines)
 
 
 def daily_category_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per (order day from the till log, product category id) over timed orders."""
     t = _landed(spark, folder)
     return orderlog.daily_category_units(t.purchase_lines, t.catalog_products, t.order_log_lines)
 
@@ -253,18 +293,21 @@ def _published_feeds(spark: SparkSession, folder: str, names: list[str], load_da
 
 
 def top_customers(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The ``k`` customers who bought the most units (DataFrame form)."""
     t = _landed(spark, folder)
     result = reports.top_customers(t.purchase_lines, t.shoppers, load_date)
     return _publish_result(spark, result, "top_customers", "top_customers", load_date)
 
 
 def least_sold_products(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The ``k`` products with the fewest units sold, NULL totals first (DataFrame form)."""
     t = _landed(spark, folder)
     result = reports.least_sold_products(t.purchase_lines, t.catalog_products, load_date)
     return _publish_result(spark, result, "least_sold_products", "least_sold", load_date)
 
 
 def top_categories(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The ``k`` categories with the most units sold (DataFrame form; the flagship report)."""
     t = _landed(spark, folder)
     result = reports.top_categories(t.purchase_lines, t.catalog_products, t.shop_categories, load_date)
     return _publish_result(spark, result, "top_categories", "top_categories", load_date)
@@ -277,23 +320,27 @@ def top_categories_unsaved(spark: SparkSession, folder: str, load_date=DEFAULT_L
 
 
 def most_orders_customer(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The customer with the most distinct orders, counting order ids by numeric value (DataFrame form)."""
     t = _landed(spark, folder)
     return reports.most_orders_customer(t.purchase_lines, t.shoppers, load_date)
 
 
 def top_customers_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The ``k`` customers with most units, ranking raw ids before joining names (SQL form)."""
     names = _published_feeds(spark, folder, ["purchase_lines", "shoppers"], load_date, "top_customers_sql")
     result = reports.top_customers_sql(spark, names["purchase_lines"], names["shoppers"], load_date)
     return _publish_result(spark, result, "top_customers_sql", "top_customers_sql", load_date)
 
 
 def least_sold_products_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The ``k`` products with fewest units, ranking raw ids before joining names (SQL form)."""
     names = _published_feeds(spark, folder, ["purchase_lines", "catalog_products"], load_date, "least_sold_sql")
     result = reports.least_sold_products_sql(spark, names["purchase_lines"], names["catalog_products"], load_date)
     return _publish_result(spark, result, "least_sold_products_sql", "least_sold_sql", load_date)
 
 
 def top_categories_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The ``k`` categories with most units: totals per product category, names, then the limit (SQL form)."""
     names = _published_feeds(
         spark, folder, ["purchase_lines", "catalog_products", "shop_categories"], load_date, "top_categories_sql"
     )
@@ -304,6 +351,7 @@ def top_categories_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_
 
 
 def most_orders_customer_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """The customer with the most distinct order id texts, ranking before joining names (SQL form)."""
     names = _published_feeds(spark, folder, ["purchase_lines", "shoppers"], load_date, "most_orders_sql")
     return reports.most_orders_customer_sql(spark, names["purchase_lines"], names["shoppers"], load_date)
 
@@ -461,36 +509,42 @@ RECOVERED_PARTITION_ROWS_SQL = PUBLISH_HISTORY_SQL
 # --- approximate statistics, baskets, segments ------------------------------------------
 
 def buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyer ids per product id."""
     from basketry.plans import approx
 
     return approx.buyers_per_product(_landed(spark, folder).purchase_lines)
 
 
 def most_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``top`` product ids by line count, each with an estimate never below its true count."""
     from basketry.plans import approx
 
     return approx.most_bought_products(_landed(spark, folder).purchase_lines)
 
 
 def basket_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of lines per order id."""
     from basketry.plans import approx
 
     return approx.basket_size_quantiles(_landed(spark, folder).purchase_lines)
 
 
 def frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product ids in at least the minimum number of baskets: orders and support."""
     from basketry.plans import baskets
 
     return baskets.frequent_pairs(_landed(spark, folder).purchase_lines)
 
 
 def co_purchase_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules 'buyers of A also buy B' between single products, with orders, confidence and lift."""
     from basketry.plans import baskets
 
     return baskets.co_purchase_rules(_landed(spark, folder).purchase_lines)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM scores and a named segment per customer id text."""
     from basketry.plans import segments
 
     t = _landed(spark, folder)
@@ -498,14 +552,17 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ``per_customer`` unbought products per customer id, best model score first."""
     from basketry.plans import segments
 
     return segments.product_recommendations(_landed(spark, folder).purchase_lines)
 
 
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per till and order day: log lines that arrived after a later-stamped line, and the worst delay."""
     return orderlog.late_lines(_landed(spark, folder).order_log_lines)
 
 
 def resent_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order keys that appear on more than one log line: how many lines, and whether the till changed."""
     return orderlog.resent_orders(_landed(spark, folder).order_log_lines)
