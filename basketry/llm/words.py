@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +53,43 @@ def ids_by_word(
     lengths = np.where(keep, sizes[word], 0)
     ends = np.concatenate([[0], np.cumsum(lengths)])
     return source[ranges(begins[word], lengths)], ends[bounds]
+
+
+#: One odd factor and its inverse modulo 2**64, and a random number for each byte.
+FACTOR = 0x9E3779B97F4A7C15
+BYTES = np.random.default_rng(1).integers(1, 2**63, 256).astype(np.uint64)
+
+
+@lru_cache(2)
+def _powers(factor: int, size: int) -> np.ndarray:
+    powers = np.full(size, factor, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+class WordText:
+    """A text of words between single spaces or line breaks, with hashes of any run of its words."""
+
+    def __init__(self, text: bytes):
+        self.text = text
+        data = np.frombuffer(text, np.uint8)
+        breaks = np.flatnonzero((data == 32) | (data == 10))
+        self.starts = np.concatenate([[0], breaks + 1]).astype(np.int64)
+        self.ends = np.concatenate([breaks, [len(text)]]).astype(np.int64)
+        # Powers for the next power of two, so that few lengths are ever computed.
+        size = 1 << max(10, len(text).bit_length())
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * _powers(FACTOR, size)[: len(text)], dtype=np.uint64)])
+        self.inverse = _powers(pow(FACTOR, -1, 2**64), size)
+
+    def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the words ``first`` to ``last`` of each pair, whatever stands around them."""
+        start = self.starts[first]
+        value = (self.sums[self.ends[last]] - self.sums[start]) * self.inverse[start]
+        value ^= value >> np.uint64(32)
+        value *= np.uint64(0xD6E8FEB86659FD93)
+        return value ^ (value >> np.uint64(29))
+
+
+def spaced_words(text: str | None) -> bytes:
+    """A text's words, which ASCII white space parts, with one space between them."""
+    return b" ".join((text or "").encode().split())
