@@ -145,6 +145,15 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, the one with the largest id."""
+    lost = equal_texts(docs).filter("not kept").select(F.col("doc_id").alias("_lost"), F.col("text_sha256").alias("_digest"))
+    marked = docs.withColumn("_own", digest())
+    kept = marked.join(lost, F.col("doc_id").eqNullSafe(F.col("_lost")) & (F.col("_own") == F.col("_digest")), "left_anti")
+    # Rows that repeat an id and its text are copies of each other too.
+    return kept.dropDuplicates(["doc_id", "_own"]).select(*docs.columns)
+
+
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts; the one with the largest id stays."""
     return equal_texts(tables.read(spark, folder, "documents").select("doc_id", "text"))

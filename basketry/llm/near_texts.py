@@ -186,6 +186,12 @@ def link(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9) -> Da
     )
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id."""
+    lost = link(docs.select("doc_id", "text")).filter("not kept").select("doc_id")
+    return docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents and the one that stands for each group."""
     return link(tables.read(spark, folder, "documents").select("doc_id", "text"))

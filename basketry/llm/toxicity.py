@@ -127,8 +127,7 @@ def text_features(texts: pa.Array, lexicon: dict[str, float]) -> np.ndarray:
 
 
 def features(docs: DataFrame, lexicon: dict[str, float], text: str = "text") -> DataFrame:
-    """Replace the text column by ``features``, an array of doubles in the order of FEATURES."""
-    docs = docs.drop("features")
+    """Add ``_features``, an array of doubles in the order of FEATURES."""
     place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +136,14 @@ def features(docs: DataFrame, lexicon: dict[str, float], text: str = "text") ->
                 batch = whole.slice(start, BATCH)
                 found = text_features(batch.column(place).fill_null(""), lexicon)
                 starts = pa.array(np.arange(len(found) + 1, dtype=np.int32) * len(FEATURES))
-                kept = batch.drop_columns([text])
                 rows = pa.ListArray.from_arrays(starts, pa.array(found.ravel()))
-                yield pa.RecordBatch.from_arrays([*kept.columns, rows], names=[*kept.schema.names, "features"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, rows], names=[*batch.schema.names, "_features"])
 
-    return docs.mapInArrow(run, tables.extended(docs.drop(text), "features array<double>"))
+    return docs.mapInArrow(run, tables.extended(docs, "_features array<double>"))
 
 
 def score(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> DataFrame:
-    """Replace the text by ``score``, the probability that a text is toxic.
+    """Add ``score``, the probability that a text is toxic, in place of an older column of that name.
 
     ``labels`` has doc_id and label (0 or 1); rows where either is null don't
     count. The classifier is fitted on at most ``most_labels`` of them, chosen by
@@ -158,24 +156,26 @@ def score(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> Data
     labelled = tables.stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled-texts")
     total, bad = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < bad < total:
-        return docs.drop("text", "score").withColumn("score", F.lit(bad / total if total else 0.0))
+        return docs.drop("score").withColumn("score", F.lit(bad / total if total else 0.0))
     lexicon = learn_lexicon(labelled)
-    rows = features(labelled, lexicon).withColumn("features", array_to_vector("features"))
-    rows = tables.stored(rows.repartition(4), "labelled-features")
+    rows = tables.stored(features(labelled, lexicon).drop("text").repartition(4), "labelled-features")
+    rows = rows.withColumn("_features", array_to_vector("_features"))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     fitted, calibration = rows.filter(~held), rows.filter(held)
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=7, minInstancesPerNode=5).fit(fitted)
+    trees = GBTClassifier(
+        featuresCol="_features", predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_margins",
+        maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=7,
+    ).fit(fitted)
 
     def probability(df: DataFrame) -> DataFrame:
-        return trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
+        return trees.transform(df).withColumn("_raw", vector_to_array("_probability")[1])
 
     curve = None
     if calibration.agg(F.count_distinct("label")).first()[0] == 2:
-        curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(probability(calibration))
-    described = features(docs.drop("score"), lexicon).withColumn("features", array_to_vector("features"))
-    scored = probability(described)
-    scored = curve.transform(scored) if curve else scored.withColumn("score", F.col("raw"))
-    return scored.drop("features", "rawPrediction", "probability", "prediction", "raw")
+        curve = IsotonicRegression(featuresCol="_raw", labelCol="label", predictionCol="score").fit(probability(calibration))
+    scored = probability(features(docs.drop("score"), lexicon).withColumn("_features", array_to_vector("_features")))
+    scored = curve.transform(scored) if curve else scored.withColumn("score", F.col("_raw"))
+    return scored.drop("_features", "_margins", "_probability", "_prediction", "_raw")
 
 
 def held_out(id: str = "doc_id") -> Column:
@@ -187,6 +187,11 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, folder, "labels").filter(~held_out()).select("doc_id", F.col("toxic").alias("label"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents whose score stays below ``least``."""
+    return score(docs, labels).filter(F.col("score") < least).select(*docs.columns)
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, learned from the labels that aren't held out."""
     docs = tables.read(spark, folder, "documents").select("doc_id", "text")
