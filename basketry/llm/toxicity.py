@@ -163,9 +163,9 @@ def score(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> Data
     held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     fitted, calibration = rows.filter(~held), rows.filter(held)
     trees = GBTClassifier(
-        featuresCol="_features", predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_margins",
-        maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=7,
-    ).fit(fitted)
+        featuresCol="_features", predictionCol="_prediction", maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=7
+    )
+    trees = trees.setRawPredictionCol("_margins").setProbabilityCol("_probability").fit(fitted)
 
     def probability(df: DataFrame) -> DataFrame:
         return trees.transform(df).withColumn("_raw", vector_to_array("_probability")[1])
