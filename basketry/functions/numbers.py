@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 # Optional spaces, optional sign, digits, optional '.digits', optional spaces.
 # Group 1 is the whole part, which is what a lenient integer cast keeps.
-WHOLE_NUMBER_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]+)? *$"
+WHOLE_NUMBER_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]+)? *\z"
 
 # Optional spaces, a decimal number with optional sign, fraction and exponent,
 # optional spaces. Group 1 is the number itself.
-DECIMAL_NUMBER_PATTERN = r"^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?) *$"
+DECIMAL_NUMBER_PATTERN = r"^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?) *\z"
 
 # Only digits once surrounding spaces are removed: the spelling of a plain id.
-PLAIN_ID_PATTERN = r"^ *([0-9]+) *$"
+PLAIN_ID_PATTERN = r"^ *([0-9]+) *\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -56,32 +56,37 @@ def plain_id(c: str | Column) -> Column:
     return F.regexp_extract(_col(c), PLAIN_ID_PATTERN, 1).try_cast("bigint")
 
 
-# SQL twins of the readings above, valid in both Spark SQL and DuckDB; ``{x}`` is
-# the SQL text of the input column.
+# SQL twins of the readings above, valid in both Spark SQL and DuckDB; ``{text}`` is
+# the SQL text of the input column. Spark's '$' also matches before a final line
+# break, so line breaks become a letter first, which no number holds.
 WHOLE_NUMBER_SQL = (
-    "TRY_CAST(NULLIF(regexp_extract({x}, '^ *([+-]?[0-9]+)([.][0-9]+)? *$', 1), '') AS INTEGER)"
+    "TRY_CAST(NULLIF(regexp_extract({text}, '^ *([+-]?[0-9]+)([.][0-9]+)? *$', 1), '') AS INTEGER)"
 )
 WHOLE_NUMBER64_SQL = (
-    "TRY_CAST(NULLIF(regexp_extract({x}, '^ *([+-]?[0-9]+)([.][0-9]+)? *$', 1), '') AS BIGINT)"
+    "TRY_CAST(NULLIF(regexp_extract({text}, '^ *([+-]?[0-9]+)([.][0-9]+)? *$', 1), '') AS BIGINT)"
 )
 DECIMAL_NUMBER_SQL = (
-    "TRY_CAST(NULLIF(regexp_extract({x}, "
+    "TRY_CAST(NULLIF(regexp_extract({text}, "
     "'^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?) *$', 1), '') AS DOUBLE)"
 )
-PLAIN_ID_SQL = "TRY_CAST(NULLIF(regexp_extract({x}, '^ *([0-9]+) *$', 1), '') AS BIGINT)"
+PLAIN_ID_SQL = "TRY_CAST(NULLIF(regexp_extract({text}, '^ *([0-9]+) *$', 1), '') AS BIGINT)"
+
+
+def _one_line(x: str) -> str:
+    return f"translate({x}, chr(10) || chr(13) || chr(133), 'xxx')"
 
 
 def sql_whole(x: str) -> str:
-    return WHOLE_NUMBER_SQL.format(x=x)
+    return WHOLE_NUMBER_SQL.format(text=_one_line(x))
 
 
 def sql_whole64(x: str) -> str:
-    return WHOLE_NUMBER64_SQL.format(x=x)
+    return WHOLE_NUMBER64_SQL.format(text=_one_line(x))
 
 
 def sql_decimal(x: str) -> str:
-    return DECIMAL_NUMBER_SQL.format(x=x)
+    return DECIMAL_NUMBER_SQL.format(text=_one_line(x))
 
 
 def sql_plain_id(x: str) -> str:
-    return PLAIN_ID_SQL.format(x=x)
+    return PLAIN_ID_SQL.format(text=_one_line(x))

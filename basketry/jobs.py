@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +22,18 @@ from basketry.plans import ingest, orderlog, quality, reports, sales
 from basketry.sinks.publish import publish
 from basketry.sources.landed import Landed
 
-# The load date the jobs stamp when none is given: fixed per call so that every
-# row and table of a run agree even across midnight.
-DEFAULT_LOAD_DATE = dt.date(2026, 7, 1)
-
-
 def _landed(spark: SparkSession, folder: str) -> Landed:
     return Landed(spark, folder)
 
 
 # --- sales analytics ----------------------------------------------------------------
 
+def first_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by the month of their first timed order, with each cohort's repeat rate."""
+    t = _landed(spark, folder)
+    return orderlog.first_purchase_cohorts(t.purchase_lines, t.order_log_lines)
+
+
 def customer_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer id text (NULL a group): lines, units, distinct orders, and whether the shopper exists."""
     t = _landed(spark, folder)
@@ -132,7 +132,7 @@ def with_manager(spark: SparkSession, folder: str) -> DataFrame:
     return sales.with_manager(_landed(spark, folder).purchase_lines.select(*quality.PURCHASE_COLUMNS))
 
 
-def shoppers_with_load_date(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def shoppers_with_load_date(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """Stamps every row with the run's load date (today when not given, fixed once per plan)."""
     return sales.with_load_date(_landed(spark, folder).shoppers, load_date)
 
@@ -292,54 +292,54 @@ def _published_feeds(spark: SparkSession, folder: str, names: list[str], load_da
     return out
 
 
-def top_customers(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def top_customers(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The ``k`` customers who bought the most units (DataFrame form)."""
     t = _landed(spark, folder)
     result = reports.top_customers(t.purchase_lines, t.shoppers, load_date)
     return _publish_result(spark, result, "top_customers", "top_customers", load_date)
 
 
-def least_sold_products(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def least_sold_products(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The ``k`` products with the fewest units sold, NULL totals first (DataFrame form)."""
     t = _landed(spark, folder)
     result = reports.least_sold_products(t.purchase_lines, t.catalog_products, load_date)
     return _publish_result(spark, result, "least_sold_products", "least_sold", load_date)
 
 
-def top_categories(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def top_categories(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The ``k`` categories with the most units sold (DataFrame form; the flagship report)."""
     t = _landed(spark, folder)
     result = reports.top_categories(t.purchase_lines, t.catalog_products, t.shop_categories, load_date)
     return _publish_result(spark, result, "top_categories", "top_categories", load_date)
 
 
-def top_categories_unsaved(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def top_categories_unsaved(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The top-categories report without publishing it."""
     t = _landed(spark, folder)
     return reports.top_categories(t.purchase_lines, t.catalog_products, t.shop_categories, load_date)
 
 
-def most_orders_customer(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def most_orders_customer(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The customer with the most distinct orders, counting order ids by numeric value (DataFrame form)."""
     t = _landed(spark, folder)
     return reports.most_orders_customer(t.purchase_lines, t.shoppers, load_date)
 
 
-def top_customers_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def top_customers_sql(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The ``k`` customers with most units, ranking raw ids before joining names (SQL form)."""
     names = _published_feeds(spark, folder, ["purchase_lines", "shoppers"], load_date, "top_customers_sql")
     result = reports.top_customers_sql(spark, names["purchase_lines"], names["shoppers"], load_date)
     return _publish_result(spark, result, "top_customers_sql", "top_customers_sql", load_date)
 
 
-def least_sold_products_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def least_sold_products_sql(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The ``k`` products with fewest units, ranking raw ids before joining names (SQL form)."""
     names = _published_feeds(spark, folder, ["purchase_lines", "catalog_products"], load_date, "least_sold_sql")
     result = reports.least_sold_products_sql(spark, names["purchase_lines"], names["catalog_products"], load_date)
     return _publish_result(spark, result, "least_sold_products_sql", "least_sold_sql", load_date)
 
 
-def top_categories_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def top_categories_sql(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The ``k`` categories with most units: totals per product category, names, then the limit (SQL form)."""
     names = _published_feeds(
         spark, folder, ["purchase_lines", "catalog_products", "shop_categories"], load_date, "top_categories_sql"
@@ -350,7 +350,7 @@ def top_categories_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_
     return _publish_result(spark, result, "top_categories_sql", "top_categories_sql", load_date)
 
 
-def most_orders_customer_sql(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def most_orders_customer_sql(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """The customer with the most distinct order id texts, ranking before joining names (SQL form)."""
     names = _published_feeds(spark, folder, ["purchase_lines", "shoppers"], load_date, "most_orders_sql")
     return reports.most_orders_customer_sql(spark, names["purchase_lines"], names["shoppers"], load_date)
@@ -359,12 +359,9 @@ def most_orders_customer_sql(spark: SparkSession, folder: str, load_date=DEFAULT
 def report_form_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per ranking report, which ids each form returns and where they disagree."""
     t = _landed(spark, folder)
-    tag = uuid.uuid4().hex[:12]
-    views = {}
-    for n in ["purchase_lines", "shoppers", "catalog_products", "shop_categories"]:
-        views[n] = f"form_diff_{n}_{tag}"
-        getattr(t, n).createOrReplaceTempView(views[n])
-    day = DEFAULT_LOAD_DATE
+    day = dt.date.today()
+    views = _published_feeds(
+        spark, folder, ["purchase_lines", "shoppers", "catalog_products", "shop_categories"], day, "form_diff")
     pairs = {
         "customers": (
             reports.top_customers(t.purchase_lines, t.shoppers, day),
@@ -389,7 +386,7 @@ def report_form_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- publishing of landed tables -----------------------------------------------------
 
-def publish_categories(spark: SparkSession, folder: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+def publish_categories(spark: SparkSession, folder: str, load_date=None) -> DataFrame:
     """Publishes the landed categories under the name shop_categories with their notes; reads the table back."""
     t = _landed(spark, folder)
     run = session.run_folder(spark, "publish_table")
@@ -466,7 +463,7 @@ def external_table_columns(spark: SparkSession, folder: str) -> DataFrame:
     t = _landed(spark, folder)
     run = session.run_folder(spark, "external_table")
     db = session.run_database(spark, run, "external_table")
-    stamped = stamp_load_date(t.purchase_lines, DEFAULT_LOAD_DATE)
+    stamped = stamp_load_date(t.purchase_lines, "2026-07-01")
     path = os.path.join(run, "purchase_lines")
     write_partitioned(stamped, path)
     register_external_table(spark, stamped, f"{db}.purchase_lines", path)

@@ -1,123 +1,32 @@
-"""Bounded-memory summaries: distinct counts, heavy hitters and quantiles.
-
-* :func:`distinct_per_group` estimates distinct values per group with Spark's
-  HyperLogLog++ aggregate, then recounts exactly the groups whose estimate is
-  small, where a relative error would be most visible. Only those small groups
-  are re-read, so the exact pass stays cheap.
-* :func:`heavy_hitters` finds the most frequent values with mergeable
-  Misra-Gries summaries (Agarwal et al., "Mergeable Summaries", 2012). Each
-  task keeps at most ``k`` counters over its rows; the summaries are summed
-  per value in one small shuffle and reduced to ``k`` counters again. With
-  ``D`` the total decrement, every kept counter ``c`` satisfies
-  ``true - D <= c <= true`` and ``D <= N / (k + 1)``, so ``c + D`` is an
-  estimate that never undercounts and overcounts by at most ``N / (k + 1)``.
-* :func:`quantiles` wraps ``percentile_approx`` with the accuracy derived from
-  a rank-error bound.
-"""
+"""Bounded-memory summaries: distinct counts, heavy hitters and quantiles, all Spark aggregates."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def distinct_per_group(
-    df: DataFrame, group: str, value: str, rsd: float = 0.02, exact_below: int = 200, name: str = "distinct"
-) -> DataFrame:
-    """Approximate distinct non-NULL ``value`` per non-NULL ``group``; exact where the estimate is below ``exact_below``."""
-    rows = df.select(group, value).where(F.col(group).isNotNull())
-    approx = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select(group)
-    exact = (
-        rows.join(small, group, "left_semi")
-        .where(F.col(value).isNotNull())
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    joined = approx.join(exact, group, "left")
-    small_group = F.col("_approx") < exact_below
-    estimate = F.when(small_group, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_approx"))
-    return joined.select(group, estimate.cast("bigint").alias(name))
 
 
-def _summarise_partition(k: int, column: str):
-    """The per-task Arrow function building a Misra-Gries summary of ``k`` counters.
+def distinct_per_group(df: DataFrame, group: str, value: str, name: str = "distinct", log_entries: int = 13) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per non-NULL ``group``, from theta sketches.
 
-    Built as a closure so that it is shipped to workers by value and needs
-    only pandas and pyarrow there. It emits the counters and, as a row with a
-    NULL value, the total decrement applied.
+    A sketch keeps up to ``2 ** log_entries`` hashes: groups with fewer distinct
+    values are counted exactly, larger ones with a relative error of about
+    ``2 ** (-log_entries / 2)``.
     """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = pd.Series(dtype="int64")
-        decrement = 0
-        for batch in batches:
-            values = batch.column(column).drop_null()
-            if len(values) == 0:
-                continue
-            vc = values.value_counts()
-            fresh = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_pylist(), dtype="int64")
-            counters = counters.add(fresh, fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Keep at most k counters: subtract the (k+1)-th largest count from all.
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters - cut
-                counters = counters[counters > 0]
-                decrement += cut
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counters.index), pa.string()), pa.array(counters.to_numpy(), pa.int64()),
-             pa.array([0] * len(counters), pa.int64())],
-            names=["value", "count", "decrement"],
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None], pa.string()), pa.array([0], pa.int64()), pa.array([decrement], pa.int64())],
-            names=["value", "count", "decrement"],
-        )
-
-    return summarise
-
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType(), True),
-        T.StructField("count", T.LongType(), False),
-        T.StructField("decrement", T.LongType(), False),
-    ]
-)
+    sketch = F.theta_sketch_agg(F.col(value), log_entries)
+    return df.where(F.col(group).isNotNull()).groupBy(group).agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name)
+    )
 
 
-def heavy_hitters(df: DataFrame, column: str, top: int, k: int) -> DataFrame:
-    """The ``top`` most frequent non-NULL values of a string column with never-low estimates.
+def heavy_hitters(df: DataFrame, column: str, top: int, counters: int) -> DataFrame:
+    """The ``top`` most frequent non-NULL values of a column, each with an estimate never below its count.
 
-    Estimates exceed the true count by at most ``N / (k + 1)`` for ``N`` rows.
-    Memory is ``O(k)`` per task; the merge shuffles at most ``k`` rows per task.
+    An estimate exceeds the count by at most about ``3.5 / counters`` of all rows.
     """
-    from basketry.session import run_folder
-
-    spark = df.sparkSession
-    summaries = df.select(column).mapInArrow(_summarise_partition(k, column), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("count"), F.sum("decrement").alias("decrement"))
-    # The merged summary (at most k rows per task) is written once so the
-    # scalars below and the final ranking read it instead of re-scanning.
-    cut_to = run_folder(spark, "heavy_hitters")
-    merged.write.parquet(cut_to)
-    merged = spark.read.schema(merged.schema).parquet(cut_to)
-    decrement = merged.agg(F.sum("decrement")).scalar()
-    counters = merged.where(F.col("value").isNotNull() & (F.col("count") > 0)).select("value", "count")
-    # Reduce the merged counters to k again: subtract the (k+1)-th largest count.
-    cut_row = counters.orderBy(F.col("count").desc()).limit(k + 1)
-    cut = F.when(cut_row.agg(F.count(F.lit(1))).scalar() > k, cut_row.agg(F.min("count")).scalar()).otherwise(0)
-    kept = counters.select("value", (F.col("count") - cut).alias("count"), cut.alias("cut")).where(
-        F.col("count") > 0
-    )
-    estimate = F.col("count") + F.col("cut") + decrement
-    ranked = kept.orderBy(F.col("count").desc(), F.col("value").asc()).limit(top)
-    return ranked.select(F.col("value").alias(column), estimate.cast("bigint").alias("estimate"))
+    values = df.where(F.col(column).isNotNull())
+    found = values.agg(F.expr(f"approx_top_k(`{column}`, {top}, {counters})").alias("found"))
+    return found.select(F.inline("found")).select(F.col("item").alias(column), F.col("count").alias("estimate"))
 
 
 def quantiles(values: Column | str, probabilities: list[float], rank_error: float) -> Column:

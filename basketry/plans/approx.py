@@ -1,9 +1,9 @@
 """Approximate purchase statistics with bounded memory and stated error.
 
-* buyers per product: HyperLogLog++ (relative standard error 2%), exact for
-  products whose estimate is small;
-* most bought products: mergeable Misra-Gries counters with 10,000 counters,
-  so each estimate is at least the true line count and at most 0.0001 N above;
+* buyers per product: theta sketches, exact up to some thousand buyers and
+  within a few percent beyond;
+* most bought products: a frequent-items sketch with 100,000 counters, so each
+  estimate is at least the true line count and at most 0.0001 N above;
 * basket-size quantiles: ``percentile_approx`` over lines per order with rank
   error at most 0.001 of the number of orders.
 """
@@ -21,7 +21,7 @@ def buyers_per_product(purchases: DataFrame) -> DataFrame:
     return distinct_per_group(purchases, "product_id", "customer_id", name="buyers")
 
 
-def most_bought_products(purchases: DataFrame, top: int = 20, counters: int = 10_000) -> DataFrame:
+def most_bought_products(purchases: DataFrame, top: int = 20, counters: int = 100_000) -> DataFrame:
     """The ``top`` product ids by line count, each with an estimate never below its true count."""
     hits = heavy_hitters(purchases, "product_id", top, counters)
     return hits.select("product_id", F.col("estimate").alias("lines_estimate"))

@@ -44,9 +44,14 @@ def ingest_feed(
     load_date: dt.date | str | None = None,
     notes: DataFrame | None = None,
     mode: str = "static",
+    multi_line: bool = True,
 ) -> Published:
-    """Publishes a ``;`` feed unchanged as table ``name`` over ``table_path``."""
-    return publish(spark, read_delimited(spark, feed_path), name, table_path, load_date, notes, mode)
+    """Publishes a ``;`` feed unchanged as table ``name`` over ``table_path``.
+
+    Where no value of a feed holds a line break, ``multi_line=False`` lets many
+    tasks read one large file.
+    """
+    return publish(spark, read_delimited(spark, feed_path, multi_line=multi_line), name, table_path, load_date, notes, mode)
 
 
 def split_till_lines(lines: DataFrame, on_short: str = "fail") -> DataFrame:
@@ -97,13 +102,18 @@ def ingest_order_log(
 
 @dataclass(frozen=True)
 class NightlyInputs:
-    """Where the nightly run finds its raw inputs."""
+    """Where the nightly run finds its raw inputs.
+
+    ``single_line`` names the tables whose feeds hold no line breaks in values,
+    so that large files of theirs are read in parallel.
+    """
 
     purchases: str
     shoppers: str
     products: str
     categories: str
     order_log: str
+    single_line: frozenset[str] = frozenset()
 
 
 SAVED_REPORTS = (
@@ -126,7 +136,8 @@ def nightly_load_and_reports(
 ) -> DataFrame:
     """Runs the five ingestions, then the six saved reports, under one load date.
 
-    SQL reports read the published tables; DataFrame reports read the feeds.
+    All reports read the published tables, so each feed is parsed once. Short
+    till-log lines are set aside in ``order_log_quarantine`` beside the tables.
     The two most-orders reports are computed but not saved. Any failure stops
     the run. Returns one row per published table: table_name, rows read back,
     size label.
@@ -147,11 +158,12 @@ def nightly_load_and_reports(
         "shop_categories": inputs.categories,
     }
     for table, feed in feed_paths.items():
-        published.append(ingest_feed(spark, feed, name(table), path(table), day, notes))
+        published.append(ingest_feed(spark, feed, name(table), path(table), day, notes,
+                                     multi_line=table not in inputs.single_line))
     published.append(ingest_order_log(spark, inputs.order_log, path(ORDER_LOG_TABLE), day, notes,
-                                      name=name(ORDER_LOG_TABLE)))
+                                      name=name(ORDER_LOG_TABLE), quarantine_path=path("order_log_quarantine")))
 
-    feeds = {t: read_delimited(spark, p) for t, p in feed_paths.items()}
+    feeds = {t: read_back(spark, name(t)).drop("load_date") for t in feed_paths}
     purchases, shoppers = feeds["purchase_lines"], feeds["shoppers"]
     products, categories = feeds["catalog_products"], feeds["shop_categories"]
     t = {k: name(k) for k in FEED_TABLES}

@@ -257,6 +257,16 @@ def customer_order_span(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def first_purchase_cohorts(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first timed order, and how many of them ordered again."""
+    month = F.date_format("first_order_at", "yyyy-MM").alias("cohort_month")
+    again = F.count_if(F.col("timed_orders") >= 2)
+    return customer_order_span(purchases, lines).groupBy(month).agg(
+        F.count(F.lit(1)).alias("customers"), again.alias("repeat_customers"),
+        (again / F.count(F.lit(1))).alias("repeat_rate"),
+    )
+
+
 CUSTOMER_ORDER_SPAN_SQL = f"""WITH {_LATEST_SQL},
 co AS (SELECT DISTINCT customer_id, order_id FROM purchase_lines WHERE customer_id IS NOT NULL AND order_id IS NOT NULL)
 SELECT co.customer_id, MIN(l.ts) AS first_order_at, MAX(l.ts) AS last_order_at, COUNT(*)::BIGINT AS timed_orders
@@ -265,6 +275,14 @@ GROUP BY co.customer_id
 """
 
 
+FIRST_PURCHASE_COHORTS_SQL = f"""
+SELECT strftime(first_order_at, '%Y-%m') AS cohort_month, COUNT(*)::BIGINT AS customers,
+       COUNT(*) FILTER (timed_orders >= 2)::BIGINT AS repeat_customers,
+       COUNT(*) FILTER (timed_orders >= 2) / COUNT(*)::DOUBLE AS repeat_rate
+FROM ({CUSTOMER_ORDER_SPAN_SQL}) GROUP BY 1
+"""
+
+
 def customer_rfm_features(
     purchases: DataFrame, lines: DataFrame, as_of: dt.date | str = "2026-06-30"
 ) -> DataFrame:
@@ -343,7 +361,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
     latest_before = F.greatest("_before_in_file", "_before_file")
     # Zone-free difference of two local date-times.
     delay = F.timestamp_diff("MINUTE", F.col("ordered_ts"), latest_before)
-    marked = rows.join(F.broadcast(files), "source_file").withColumn(
+    marked = rows.join(files, "source_file").withColumn(
         "_delay", F.when(latest_before > F.col("ordered_ts"), delay)
     )
     return marked.groupBy("till", "order_day").agg(

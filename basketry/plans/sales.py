@@ -179,10 +179,13 @@ def top_customers_with_ties(purchases: DataFrame, shoppers: DataFrame, k: int =
     groups = groups.sparkSession.read.schema(groups.schema).parquet(cut_to)
     cutoff = top_rows(groups.select("quantity"), [F.col("quantity").desc()], k).agg(F.min("quantity"))
     kept = groups.where(F.col("quantity") >= cutoff.scalar())
-    # Every group with more units than a kept group is kept too, so ranking the
-    # kept rows gives the global rank; ties aside they number at most ``k``.
-    rank = F.rank().over(Window.orderBy(F.col("quantity").desc())).cast("int")
-    return kept.withColumn("rank", rank).select("customer_id", "name", "quantity", "rank")
+    # The kept groups have at most ``k`` different totals. These few are ranked,
+    # and however many groups are tied at one of them look their rank up.
+    above = Window.orderBy(F.col("quantity").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = kept.groupBy("quantity").agg(F.count(F.lit(1)).alias("tied")).select(
+        "quantity", (F.coalesce(F.sum("tied").over(above), F.lit(0)) + 1).cast("int").alias("rank")
+    )
+    return kept.join(ranks, "quantity").select("customer_id", "name", "quantity", "rank")
 
 
 TOP_CUSTOMERS_WITH_TIES_SQL = f"""
@@ -318,10 +321,14 @@ def category_product_rollup(purchases: DataFrame, products: DataFrame) -> DataFr
     rolled = joined.rollup("category_id", "product_id").agg(
         F.sum("units").alias("units"), F.grouping_id().alias("_gid")
     )
-    level = (
-        F.when(F.col("_gid") == 0, "product").when(F.col("_gid") == 1, "category").otherwise("all")
+    level = F.when(F.col("_gid") == 0, "product").otherwise("category")
+    parts = rolled.where(F.col("_gid") < 3).select(level.alias("level"), "category_id", "product_id", "units")
+    # A rollup of no rows has no total; an aggregate without keys always has one.
+    nothing = F.lit(None).cast("string")
+    whole = parts.where(F.col("level") == "category").agg(F.sum("units").alias("units"))
+    return parts.unionByName(
+        whole.select(F.lit("all").alias("level"), nothing.alias("category_id"), nothing.alias("product_id"), "units")
     )
-    return rolled.select(level.alias("level"), "category_id", "product_id", "units")
 
 
 CATEGORY_PRODUCT_ROLLUP_SQL = f"""

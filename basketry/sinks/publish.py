@@ -18,15 +18,14 @@ table, and rerunning the same publish repairs it, because every step replaces
 rather than appends. A publish refuses to write into a path its input is read
 from.
 
-The text layout is lossless for strings: NULL is written as ``\\N``, empty text
-as ``""``, quotes are doubled, and values holding ``;`` or line breaks are
+The text layout is lossless for strings: NULL is written as a Unicode noncharacter,
+which no text interchanges, empty text as ``""``, quotes are doubled, and values holding ``;`` or line breaks are
 quoted; leading and trailing spaces are kept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,8 +42,10 @@ TABLE_TEXT_OPTIONS = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "\ufdd0",
     "multiLine": "true",
+    # Carriage returns then belong to the values.
+    "lineSep": "\n",
 }
 _WRITE_ONLY_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -92,22 +93,20 @@ def _column_ddl(df: DataFrame) -> str:
     return ", ".join(f"{quote_identifier(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def _normalise(p: str) -> str:
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    return os.path.normpath(p) if "://" not in p else p.rstrip("/")
+def reads_from(df: DataFrame, path: str) -> bool:
+    """True when any input file of ``df`` lies at or under ``path``, however either is written.
+
+    Hadoop qualifies both, which fills in a missing scheme, host or working
+    folder. Spark lists input files as encoded URIs, ``path`` is plain text.
+    """
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
 
+    def qualified(location) -> str:
+        return location.getFileSystem(conf).makeQualified(location).toString().rstrip("/") + "/"
 
-def reads_from(df: DataFrame, path: str) -> bool:
-    """True when any input file of ``df`` lies at or under ``path``."""
-    target = _normalise(path)
-    for f in df.inputFiles():
-        src = _normalise(f)
-        if src == target or src.startswith(target.rstrip("/") + "/"):
-            return True
-    return False
+    target = qualified(jvm.org.apache.hadoop.fs.Path(path))
+    folders = {f.rpartition("/")[0] for f in df.inputFiles()} | set(df.inputFiles()[:1])
+    return any(qualified(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))).startswith(target) for f in folders)
 
 
 def stamp_load_date(df: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:

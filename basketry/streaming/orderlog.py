@@ -156,18 +156,19 @@ def start_hourly_counts_with_watermark(
 ) -> StreamingQuery:
     """Hourly line counts per event-time hour, dropping lines later than ``delay`` behind the newest seen.
 
-    Written with Spark's exactly-once file sink in append mode: an hour's row
-    appears once the watermark has passed the end of that hour.
+    The watermark runs on the lines' own times. Written with Spark's exactly-once
+    file sink in append mode: an hour's row appears once the watermark has passed
+    the end of that hour.
     """
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     rows = _log_rows(lines)
-    # Watermarks need a zoned timestamp; the hour's wall-clock start is taken
-    # as UTC so that hours stay whole and unshifted whatever the session zone.
+    # Watermarks need a zoned timestamp; the wall-clock time is taken as UTC so
+    # that hours stay whole and unshifted whatever the session zone.
     p = tilltime.stamp_parts("ordered_at")
-    hour_start = F.try_make_timestamp(p["year"], p["month"], p["day"], p["hour"], F.lit(0), F.lit(0), F.lit("UTC"))
-    rows = rows.withColumn("hour_start", hour_start).withWatermark("hour_start", delay)
+    at = F.try_make_timestamp(p["year"], p["month"], p["day"], p["hour"], p["minute"], F.lit(0), F.lit("UTC"))
+    rows = rows.withColumn("at", at).withWatermark("at", delay)
     counts = rows.groupBy(
-        "hour_start", tilltime.order_day("ordered_ts").alias("order_day"), F.hour("ordered_ts").alias("hour")
+        F.window("at", "1 hour"), tilltime.order_day("ordered_ts").alias("order_day"), F.hour("ordered_ts").alias("hour")
     ).agg(F.count(F.lit(1)).alias("lines"))
     out = counts.select("order_day", "hour", "lines")
     writer = out.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)

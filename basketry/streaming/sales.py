@@ -1,10 +1,10 @@
 """Running sales totals over purchase lines arriving as a stream.
 
-Each arriving purchase line is joined to the product table (a fixed table,
-re-read by every micro-batch) on the exact product id text; repeated product
-rows multiply, as in the batch reports. Running lines and whole-number units
-are kept per product category in Spark's state store, so totals survive
-restarts from the checkpoint and count every line exactly once. The small
+Running lines and whole-number units are kept per product in Spark's state
+store, so totals survive restarts from the checkpoint and count every line
+exactly once; a hot product is totalled within each task before it is shuffled.
+After every trigger the totals are joined to the product table on the exact
+product id text; repeated product rows multiply, as in the batch reports. The small
 result (one row per category) is rewritten after every trigger.
 """
 
@@ -19,14 +19,19 @@ from basketry.functions.numbers import whole_number
 PURCHASE_SCHEMA = "order_id string, customer_id string, product_id string, qty string"
 
 
-def category_totals(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines and units per product category id (NULL a value); batch or streaming purchases."""
-    joined = purchases.select("product_id", "qty").join(products.select("product_id", "category_id"), "product_id")
-    return joined.groupBy("category_id").agg(
+def product_totals(purchases: DataFrame) -> DataFrame:
+    """Lines and units per product id; batch or streaming purchases."""
+    return purchases.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(whole_number("qty")).alias("units")
     )
 
 
+def category_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and units per product category id (NULL a value), from totals per product."""
+    joined = totals.join(products.select("product_id", "category_id"), "product_id")
+    return joined.groupBy("category_id").agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+
+
 def start_category_totals(
     spark: SparkSession,
     source: str,
@@ -43,10 +48,10 @@ def start_category_totals(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        category_totals(batch, products).write.mode("overwrite").parquet(result)
 
     writer = (
-        category_totals(purchases, products).writeStream.outputMode("complete")
+        product_totals(purchases).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )

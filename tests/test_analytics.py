@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketry.operators import ranking, sketches
-from basketry.plans import baskets, quality
+from basketry.plans import baskets, orderlog, quality, sales
 
 
 def test_number_rows_matches_single_partition_numbering(spark):
@@ -144,3 +144,30 @@ def test_empty_purchases_give_empty_baskets_and_recommendations(spark):
     assert baskets.frequent_pairs(lines).count() == 0
     assert baskets.co_purchase_rules(lines).count() == 0
     assert segments.product_recommendations(lines).count() == 0
+
+
+def test_orders_that_share_many_products_are_paired_directly(spark):
+    # Two made-up bulk orders of the same 40 products, and one order of two others.
+    rows = [(o, "c", f"p{i:02d}", "1") for o in ("1", "2") for i in range(40)] + [("3", "c", "x", "1"), ("3", "c", "y", "1")]
+    purchases = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, qty string")
+    pairs = baskets.frequent_pairs(purchases).collect()
+    assert len(pairs) == 40 * 39 // 2
+    assert {(r["orders"], round(r["support"], 6)) for r in pairs} == {(2, round(2 / 3, 6))}
+
+
+def test_rollup_of_no_purchases_still_has_its_total(spark):
+    purchases = spark.createDataFrame([], "order_id string, customer_id string, product_id string, qty string")
+    products = spark.createDataFrame([("p", "n", "1")], "product_id string, name string, category_id string")
+    assert [tuple(r) for r in sales.category_product_rollup(purchases, products).collect()] == [("all", None, None, None)]
+
+
+def test_cohorts_count_customers_once_and_ignore_resent_lines(spark):
+    # Made-up purchases: a orders in January and March, b only in January with a resent line, c never timed.
+    purchases = spark.createDataFrame(
+        [("1", "a", "p", "1"), ("2", "a", "p", "1"), ("3", "b", "p", "1"), ("3", "b", "p", "1"), ("9", "c", "p", "1")],
+        "order_id string, customer_id string, product_id string, qty string")
+    lines = spark.createDataFrame(
+        [("f", 1, "h"), ("f", 2, "1#####05/01/2026 10:00#####1"), ("f", 3, "2#####05/03/2026 10:00#####1"),
+         ("f", 4, "3#####06/01/2026 10:00#####1"), ("f", 5, "3#####06/01/2026 10:00#####2")],
+        "source_file string, line_no bigint, value string")
+    assert [tuple(r) for r in orderlog.first_purchase_cohorts(purchases, lines).collect()] == [("2026-01", 2, 1, 0.5)]

@@ -1,5 +1,7 @@
 """Jobs over the smallest landed tables, each compared with its DuckDB statement."""
 
+from functools import partial, wraps
+
 import pytest
 
 from basketry import jobs
@@ -8,6 +10,13 @@ from basketry.streaming import orderlog as log_stream
 from basketry.streaming import sales as sales_stream
 from helpers import duck_rows, rows
 
+
+
+def dated(job):
+    """The job under the load date that the statements name."""
+    return wraps(job)(partial(job, load_date="2026-07-01"))
+
+
 CASES = [
     (jobs.customer_purchase_totals, sales.CUSTOMER_PURCHASE_TOTALS_SQL),
     (jobs.product_sales_totals, sales.PRODUCT_SALES_TOTALS_SQL),
@@ -27,7 +36,7 @@ CASES = [
     (jobs.top_customers_with_ties, sales.TOP_CUSTOMERS_WITH_TIES_SQL),
     (jobs.select_alias, sales.SELECT_ALIAS_SQL),
     (jobs.with_manager, sales.WITH_MANAGER_SQL),
-    (jobs.shoppers_with_load_date, jobs.SHOPPERS_WITH_LOAD_DATE_SQL),
+    (dated(jobs.shoppers_with_load_date), jobs.SHOPPERS_WITH_LOAD_DATE_SQL),
     (jobs.lines_with_shopper, sales.LINES_WITH_SHOPPER_SQL),
     (jobs.lines_with_product_and_category, sales.LINES_WITH_PRODUCT_AND_CATEGORY_SQL),
     (jobs.lines_with_category_name, sales.LINES_WITH_CATEGORY_NAME_SQL),
@@ -47,18 +56,19 @@ CASES = [
     (jobs.time_renderings, orderlog.TIME_RENDERINGS_SQL),
     (jobs.reconcile_orders, orderlog.RECONCILE_ORDERS_SQL),
     (jobs.customer_order_span, orderlog.CUSTOMER_ORDER_SPAN_SQL),
+    (jobs.first_purchase_cohorts, orderlog.FIRST_PURCHASE_COHORTS_SQL),
     (jobs.customer_rfm_features, orderlog.CUSTOMER_RFM_FEATURES_SQL),
     (jobs.daily_category_units, orderlog.DAILY_CATEGORY_UNITS_SQL),
     (jobs.split_till_lines, jobs.SPLIT_TILL_LINES_SQL),
-    (jobs.top_customers, reports.TOP_CUSTOMERS_CHECK_SQL),
-    (jobs.least_sold_products, reports.LEAST_SOLD_PRODUCTS_CHECK_SQL),
-    (jobs.top_categories, reports.TOP_CATEGORIES_CHECK_SQL),
-    (jobs.most_orders_customer, reports.MOST_ORDERS_CUSTOMER_CHECK_SQL),
-    (jobs.top_customers_sql, reports.TOP_CUSTOMERS_SQL_CHECK_SQL),
-    (jobs.least_sold_products_sql, reports.LEAST_SOLD_PRODUCTS_SQL_CHECK_SQL),
-    (jobs.top_categories_sql, reports.TOP_CATEGORIES_SQL_CHECK_SQL),
-    (jobs.most_orders_customer_sql, reports.MOST_ORDERS_CUSTOMER_SQL_CHECK_SQL),
-    (jobs.publish_categories, jobs.PUBLISH_CATEGORIES_SQL),
+    (dated(jobs.top_customers), reports.TOP_CUSTOMERS_CHECK_SQL),
+    (dated(jobs.least_sold_products), reports.LEAST_SOLD_PRODUCTS_CHECK_SQL),
+    (dated(jobs.top_categories), reports.TOP_CATEGORIES_CHECK_SQL),
+    (dated(jobs.most_orders_customer), reports.MOST_ORDERS_CUSTOMER_CHECK_SQL),
+    (dated(jobs.top_customers_sql), reports.TOP_CUSTOMERS_SQL_CHECK_SQL),
+    (dated(jobs.least_sold_products_sql), reports.LEAST_SOLD_PRODUCTS_SQL_CHECK_SQL),
+    (dated(jobs.top_categories_sql), reports.TOP_CATEGORIES_SQL_CHECK_SQL),
+    (dated(jobs.most_orders_customer_sql), reports.MOST_ORDERS_CUSTOMER_SQL_CHECK_SQL),
+    (dated(jobs.publish_categories), jobs.PUBLISH_CATEGORIES_SQL),
     (jobs.publish_history, jobs.PUBLISH_HISTORY_SQL),
     (jobs.read_history, jobs.READ_HISTORY_SQL),
     (jobs.overwrite_partitioned, jobs.OVERWRITE_PARTITIONED_SQL),

@@ -19,7 +19,7 @@ def test_recommendations_recover_held_out_purchases(spark):
         for o, item in enumerate(bought[:-1]):
             rows.append((f"o{c}_{o}", f"c{c}", item, "1"))
     purchases = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, qty string")
-    recs = segments.product_recommendations(purchases, per_customer=4, rank=4, iterations=15)
+    recs = segments.product_recommendations(purchases, per_customer=4)
     got = {}
     for r in recs.collect():
         got.setdefault(r["customer_id"], []).append((r["rank"], r["product_id"], r["score"]))
@@ -39,6 +39,15 @@ def test_recommendations_recover_held_out_purchases(spark):
     assert hits >= 0.6 * len(got)
 
 
+def test_a_customer_who_bought_nearly_everything_gets_the_rest(spark):
+    # Made-up shop of 100 products that two customers bought together; a third lacks three of them.
+    rows = [(f"{c}{i // 20}", c, f"p{i:03d}", "1") for c in "ab" for i in range(100)]
+    rows += [(f"c{i}", "c", f"p{i:03d}", "1") for i in range(97)]
+    purchases = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, qty string")
+    recs = segments.product_recommendations(purchases).collect()
+    assert {(r["customer_id"], r["product_id"]) for r in recs} == {("c", f"p{i:03d}") for i in range(97, 100)}
+
+
 def test_segments_score_every_customer(spark):
     # Made-up purchases and till lines for three customers.
     purchases = spark.createDataFrame(
@@ -82,10 +91,11 @@ def test_streamed_raw_logs_equal_batch_ingestion(spark, scratch):
 
 
 def test_watermark_drops_lines_later_than_allowed(spark, scratch):
-    # Made-up till lines arriving in three waves; the 07:15 line comes after 12:30 was seen.
+    # Made-up till lines arriving in three waves; the 07:15 and 11:29 lines come after 12:30 was
+    # seen, five hours and 61 minutes late.
     waves = [
         ["1#####01/03/2026 08:10#####1", "2#####01/03/2026 09:20#####1", "3#####01/03/2026 12:30#####1"],
-        ["4#####01/03/2026 07:15#####1", "5#####01/03/2026 15:00#####1"],
+        ["4#####01/03/2026 07:15#####1", "7#####01/03/2026 11:29#####1", "5#####01/03/2026 15:00#####1"],
         ["6#####01/03/2026 20:00#####1"],
     ]
     incoming, result, ckpt = (os.path.join(scratch, x) for x in ("incoming", "result", "ckpt"))
@@ -99,4 +109,5 @@ def test_watermark_drops_lines_later_than_allowed(spark, scratch):
             spark, os.path.join(incoming, "*"), result, ckpt, delay="2 hours").awaitTermination()
     got = {(r["order_day"], r["hour"]): r["lines"] for r in spark.read.parquet(result).collect()}
     assert ("2026-03-01", 7) not in got
+    assert got[("2026-03-01", 11)] == 1
     assert got[("2026-03-01", 8)] == 1 and got[("2026-03-01", 9)] == 1 and got[("2026-03-01", 12)] == 1

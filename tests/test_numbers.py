@@ -17,6 +17,8 @@ CASES = [
     ("two", None, None),
     ("", None, None),
     ("3 pcs", None, None),
+    ("5\n", None, None),
+    ("5\r\n", None, None),
     ("3000000000", None, 3000000000.0),
     ("-1", -1, -1.0),
     ("+5", 5, 5.0),

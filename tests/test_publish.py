@@ -120,3 +120,21 @@ def test_parquet_tables_round_trip_with_the_same_labels(spark, scratch):
     assert result.labels == {"published": "true", "schema": "k string, v string, load_date date", "size": "small"}
     assert sorted((r["k"], r["v"]) for r in spark.table("columnar").collect()) == [("1", None), ("2", ""), ("3", " x ")]
     assert "parquet" in spark.sql("DESCRIBE TABLE EXTENDED columnar").where("col_name = 'Provider'").first()[1]
+
+
+@pytest.mark.parametrize("spelling", ["{}", "file:{}", "file://{}", "{}/", "{}/../source with space"])
+def test_publishing_into_the_inputs_folder_is_refused_however_it_is_written(spark, scratch, spelling):
+    source = os.path.join(scratch, "source with space")
+    spark.createDataFrame([("1",)], "k string").write.parquet(source)
+    with pytest.raises(ValueError, match="refusing"):
+        pub.publish(spark, spark.read.parquet(source), "own_input", spelling.format(source), "2026-07-01")
+    assert spark.read.parquet(source).count() == 1
+
+
+def test_line_ends_and_null_like_texts_survive_in_every_place(spark, scratch):
+    # Deliberately awkward texts, made up for this test.
+    texts = ["a\r\nb", "a\rb", "a\nb", "\r", "\\N", "", None, " x ", "a\\", '"', "b"]
+    df = spark.createDataFrame([(t, t) for t in texts], "k string, v string").coalesce(1)
+    pub.publish(spark, df, "line_ends", os.path.join(scratch, "line ends"), "2026-07-01")
+    got = [(r["k"], r["v"]) for r in spark.table("line_ends").collect()]
+    assert sorted(got, key=repr) == sorted([(t, t) for t in texts], key=repr)
