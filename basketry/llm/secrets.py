@@ -8,6 +8,8 @@ Everything is regular expressions and joins in Spark SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,24 +35,30 @@ REACH = 200
 RUN = 1000
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often lambdas within it use it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(values: Column) -> Column:
+    """0 and the running total of an array of lengths."""
+    zero = F.array(F.lit(0).cast("int"))
+    return F.aggregate(values, zero, lambda total, v: F.concat(total, F.array(F.element_at(total, -1) + v)))
+
+
 def _offsets(lengths: Column) -> Column:
-    """Running total of an array of lengths, starting from 0 and ending with the sum.
+    """0 and the running total, taken over stretches of ``RUN`` lengths and then over the stretches.
 
-    Totals run over stretches of ``RUN`` entries and then over the stretches, so
-    the work stays small where one text has very many matches.
+    Appending copies an array, so this keeps the work small where one text has very many matches.
     """
 
-    def running(values: Column) -> Column:
-        return F.aggregate(values, F.array(F.lit(0).cast("int")), lambda acc, v: F.concat(acc, F.array(F.element_at(acc, -1) + v)))
+    def shifted(stretches: Column, bases: Column) -> Column:
+        moved = F.transform(stretches, lambda s, i: F.transform(F.slice(s, 2, F.size(s)), lambda v: v + F.element_at(bases, i + 1)))
+        return F.concat(F.array(F.lit(0).cast("int")), F.flatten(moved))
 
-    stretches = F.transform(
-        F.sequence(F.lit(0), F.floor(F.size(lengths) / RUN).cast("int")), lambda i: running(F.slice(lengths, i * RUN + 1, RUN))
-    )
-    bases = running(F.transform(stretches, lambda s: F.element_at(s, -1)))
-    shifted = F.transform(
-        stretches, lambda s, i: F.transform(F.slice(s, 2, F.size(s)), lambda v: v + F.element_at(bases, i + 1))
-    )
-    return F.concat(F.array(F.lit(0).cast("int")), F.flatten(shifted))
+    starts = F.sequence(F.lit(0), F.floor(F.size(lengths) / RUN).cast("int"))
+    stretches = F.transform(starts, lambda i: _running(F.slice(lengths, i * RUN + 1, RUN)))
+    return _let(stretches, lambda s: _let(_running(F.transform(s, lambda v: F.element_at(v, -1))), lambda bases: shifted(s, bases)))
 
 
 def _matches(text: Column, kind: str, role: str, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -61,20 +69,30 @@ def _matches(text: Column, kind: str, role: str, pattern: str, group: int = 0, l
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sizes = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    gaps = F.split(text, pattern, -1)
-    ends = _offsets(F.flatten(F.transform(hits, lambda h, i: F.array(F.length(F.element_at(gaps, i + 1)), F.length(h)))))
-    spans = F.transform(
-        hits,
-        lambda h, i: F.struct(
-            F.element_at(ends, 2 * i + 2).alias("start"),
-            F.lit(kind).alias("kind"),
-            F.element_at(ends, 2 * i + 3).alias("end"),
-            F.lit(role).alias("role"),
-            F.length(F.element_at(sizes, i + 1)).alias("size"),
-        ),
+    read = F.struct(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gaps"),
+        F.transform(hits, F.length).alias("hits"),
+        F.transform(sizes, F.length).alias("sizes"),
     )
-    none = F.filter(F.array(F.struct(F.lit(0).alias("start"), F.lit(kind).alias("kind"), F.lit(0).alias("end"), F.lit(role).alias("role"), F.lit(0).alias("size"))), lambda s: F.lit(False))
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["size"] >= least)).otherwise(none)
+
+    def spans(found: Column, ends: Column) -> Column:
+        return F.transform(
+            found["sizes"],
+            lambda size, i: F.struct(
+                F.element_at(ends, 2 * i + 2).alias("start"),
+                F.lit(kind).alias("kind"),
+                F.element_at(ends, 2 * i + 3).alias("end"),
+                F.lit(role).alias("role"),
+                size.alias("size"),
+            ),
+        )
+
+    def placed(found: Column) -> Column:
+        pairs = F.flatten(F.transform(found["hits"], lambda h, i: F.array(F.element_at(found["gaps"], i + 1), h)))
+        return _let(pairs, lambda lengths: _let(_offsets(lengths), lambda ends: spans(found, ends)))
+
+    none = F.array().cast("array<struct<start:int,kind:string,end:int,role:string,size:int>>")
+    return F.when(text.rlike(pattern), F.filter(_let(read, placed), lambda s: s["size"] >= least)).otherwise(none)
 
 
 def text_key(text: str = "text") -> Column:
