@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of landed retail tables.
 
 Each job takes a session and the folder holding the landed Parquet tables
-(``purchase_lines``, ``shoppers``, ``catalog_products``, ``shop_categories``,
+(``purchase_lines``, ``shoppers``, ``catalog_products``, ``product_prices``, ``shop_categories``,
 ``order_log_lines``, ``publish_notes``) and returns its result as a DataFrame.
 Jobs that publish tables write them under a fresh run folder inside the
 session's shared checkpoint folder, in a fresh catalog database, and return
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry import session
 from basketry.functions import tilllog
-from basketry.plans import ingest, orderlog, quality, reports, sales
+from basketry.plans import ingest, orderlog, pricing, quality, reports, sales
 from basketry.sinks.publish import publish
 from basketry.sources.landed import Landed
 
@@ -396,6 +396,43 @@ def publish_categories(spark: SparkSession, folder: str, load_date=None) -> Data
     return spark.table(f"{db}.shop_categories")
 
 
+# --- prices and revenue --------------------------------------------------------------
+
+def product_price_history(spark: SparkSession, folder: str, rejected_path: str | None = None) -> DataFrame:
+    """Periods of constant price per product.
+
+    Invalid price rows are written to ``rejected_path`` with the reason, by default
+    to a fresh run folder.
+    """
+    t = _landed(spark, folder)
+    pricing.invalid_prices(t.product_prices).write.parquet(rejected_path or session.run_folder(spark, "rejected_prices"))
+    return pricing.price_periods(t.product_prices)
+
+
+def _priced_lines(t: Landed) -> DataFrame:
+    return pricing.price_lines(t.purchase_lines, t.catalog_products, t.order_log_lines, t.product_prices)
+
+
+def order_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order and product category, at the prices valid on the day of the order."""
+    return pricing.order_values(_priced_lines(_landed(spark, folder)))
+
+
+def build_sales_mart(spark: SparkSession, folder: str, load_date=None, rejected_path: str | None = None) -> DataFrame:
+    """Publishes the typed and priced purchase lines as table ``sales`` and reads it back.
+
+    Lines without an order, product, time, units or price are written unchanged to
+    ``rejected_path`` with the reason, by default beside the table.
+    """
+    t = _landed(spark, folder)
+    run = session.run_folder(spark, "sales_mart")
+    db = session.run_database(spark, run, "sales_mart")
+    priced = session.stored(_priced_lines(t), "priced_lines")
+    pricing.unusable_lines(priced).write.parquet(rejected_path or os.path.join(run, "rejected_lines"))
+    publish(spark, pricing.sales_lines(priced), f"{db}.sales", os.path.join(run, "sales"), load_date, t.publish_notes, fmt="parquet")
+    return spark.table(f"{db}.sales").select(*pricing.MART_COLUMNS)
+
+
 def publish_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the purchase lines on two load dates, rerunning the second, keeping history; rows per date."""
     t = _landed(spark, folder)

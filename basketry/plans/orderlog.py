@@ -54,7 +54,7 @@ def log_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-_LOG_ROWS_SQL = f"""
+LOG_ROWS_SQL = f"""
 lr AS (
   SELECT source_file, line_no, value, {sql_n_fields('value')} AS n_fields,
          {sql_field('value', 0)} AS order_id, {sql_field('value', 1)} AS ordered_at,
@@ -108,7 +108,7 @@ def merge_orders(current: DataFrame | None, lines: DataFrame) -> DataFrame:
     return both.groupBy("order_id").agg(F.max_by(kept, arrival).alias("k")).select("order_id", "k.*")
 
 
-_LATEST_SQL = f"""{_LOG_ROWS_SQL}, keyed AS (
+_LATEST_SQL = f"""{LOG_ROWS_SQL}, keyed AS (
   SELECT *, NULLIF(trim(order_id, ' '), '') AS order_key FROM rows
 ), latest AS (
   SELECT order_key AS order_id, order_day, order_time, till, ts, source_file AS last_file, line_no AS last_line_no
@@ -134,7 +134,7 @@ def daily_order_counts(lines: DataFrame) -> DataFrame:
     return per_day.where(F.col("order_day").isNotNull())
 
 
-DAILY_ORDER_COUNTS_SQL = f"""WITH {_LOG_ROWS_SQL}
+DAILY_ORDER_COUNTS_SQL = f"""WITH {LOG_ROWS_SQL}
 SELECT order_day, COUNT(*)::BIGINT AS lines, COUNT(DISTINCT order_id)::BIGINT AS orders
 FROM rows WHERE order_day IS NOT NULL GROUP BY order_day
 """
@@ -147,7 +147,7 @@ def till_hourly_load(lines: DataFrame) -> DataFrame:
     return counts.where(F.col("order_day").isNotNull())
 
 
-TILL_HOURLY_LOAD_SQL = f"""WITH {_LOG_ROWS_SQL}
+TILL_HOURLY_LOAD_SQL = f"""WITH {LOG_ROWS_SQL}
 SELECT till, order_day, CAST(substr(order_time, 1, 2) AS INTEGER) AS hour, COUNT(*)::BIGINT AS lines
 FROM rows WHERE order_day IS NOT NULL GROUP BY ALL
 """
@@ -163,7 +163,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-QUARANTINE_LINES_SQL = f"""WITH {_LOG_ROWS_SQL}
+QUARANTINE_LINES_SQL = f"""WITH {LOG_ROWS_SQL}
 SELECT source_file, line_no, value,
        CASE WHEN n_fields < 3 THEN 'short' ELSE 'bad_time' END AS reason
 FROM (SELECT *, {sql_parse_stamp('ordered_at')} AS ts FROM lr)
@@ -177,7 +177,7 @@ def stamp_readings(lines: DataFrame) -> DataFrame:
     return stamps.select("ordered_at", tilltime.parse_stamp("ordered_at").alias("ordered_ts"))
 
 
-STAMP_READINGS_SQL = f"""WITH {_LOG_ROWS_SQL}
+STAMP_READINGS_SQL = f"""WITH {LOG_ROWS_SQL}
 SELECT DISTINCT ordered_at, ts AS ordered_ts FROM lt
 """
 
@@ -194,7 +194,7 @@ def day_renderings(lines: DataFrame) -> DataFrame:
     )
 
 
-DAY_RENDERINGS_SQL = f"""WITH {_LOG_ROWS_SQL}
+DAY_RENDERINGS_SQL = f"""WITH {LOG_ROWS_SQL}
 SELECT DISTINCT ordered_at, {sql_order_day('ts')} AS order_day, {sql_legacy_day('ts')} AS legacy_day
 FROM lt WHERE ts IS NOT NULL
 """
@@ -209,7 +209,7 @@ def time_renderings(lines: DataFrame) -> DataFrame:
     )
 
 
-TIME_RENDERINGS_SQL = f"""WITH {_LOG_ROWS_SQL}
+TIME_RENDERINGS_SQL = f"""WITH {LOG_ROWS_SQL}
 SELECT DISTINCT ordered_at, {sql_order_time('ts')} AS order_time, {sql_legacy_time('ts')} AS legacy_time
 FROM lt WHERE ts IS NOT NULL
 """
@@ -229,7 +229,7 @@ def reconcile_orders(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     return only_bought.unionByName(only_logged)
 
 
-RECONCILE_ORDERS_SQL = f"""WITH {_LOG_ROWS_SQL},
+RECONCILE_ORDERS_SQL = f"""WITH {LOG_ROWS_SQL},
 b AS (SELECT DISTINCT order_id FROM purchase_lines WHERE order_id IS NOT NULL),
 l AS (SELECT DISTINCT NULLIF(trim(order_id, ' '), '') AS order_id FROM rows WHERE NULLIF(trim(order_id, ' '), '') IS NOT NULL)
 SELECT order_id, 'purchases_only' AS side FROM b WHERE order_id NOT IN (SELECT order_id FROM l)
@@ -369,7 +369,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
     ).where(F.col("late_lines") > 0)
 
 
-LATE_LINES_SQL = f"""WITH {_LOG_ROWS_SQL},
+LATE_LINES_SQL = f"""WITH {LOG_ROWS_SQL},
 v AS (SELECT source_file, line_no, till, order_day, ts,
              MAX(ts) OVER (ORDER BY source_file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
       FROM rows WHERE ts IS NOT NULL)
@@ -393,7 +393,7 @@ def resent_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-RESENT_ORDERS_SQL = f"""WITH {_LOG_ROWS_SQL},
+RESENT_ORDERS_SQL = f"""WITH {LOG_ROWS_SQL},
 k AS (SELECT NULLIF(trim(order_id, ' '), '') AS order_key, till FROM rows)
 SELECT order_key AS order_id, COUNT(*)::BIGINT AS lines,
        (COUNT(DISTINCT till) + MAX(CASE WHEN till IS NULL THEN 1 ELSE 0 END)) > 1 AS till_changed

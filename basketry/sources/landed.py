@@ -10,6 +10,7 @@ RETAIL_TABLES = (
     "purchase_lines",
     "shoppers",
     "catalog_products",
+    "product_prices",
     "shop_categories",
     "order_log_lines",
     "publish_notes",

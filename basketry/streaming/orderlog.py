@@ -176,9 +176,9 @@ def start_hourly_counts_with_watermark(
 
 
 def _statements():
-    from basketry.plans.orderlog import _LOG_ROWS_SQL
+    from basketry.plans.orderlog import LOG_ROWS_SQL
 
-    return f"""WITH {_LOG_ROWS_SQL}
+    return f"""WITH {LOG_ROWS_SQL}
 SELECT order_day, CAST(hour(ts) AS INTEGER) AS hour, COUNT(*)::BIGINT AS lines
 FROM rows WHERE ts IS NOT NULL GROUP BY 1, 2
 """

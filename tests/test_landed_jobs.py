@@ -5,7 +5,7 @@ from functools import partial, wraps
 import pytest
 
 from basketry import jobs
-from basketry.plans import baskets, orderlog, quality, reports, sales
+from basketry.plans import baskets, orderlog, pricing, quality, reports, sales
 from basketry.streaming import orderlog as log_stream
 from basketry.streaming import sales as sales_stream
 from helpers import duck_rows, rows
@@ -18,6 +18,9 @@ def dated(job):
 
 
 CASES = [
+    (jobs.product_price_history, pricing.PRICE_PERIODS_SQL),
+    (jobs.order_values, pricing.ORDER_VALUES_SQL),
+    (jobs.build_sales_mart, pricing.SALES_LINES_SQL),
     (jobs.customer_purchase_totals, sales.CUSTOMER_PURCHASE_TOTALS_SQL),
     (jobs.product_sales_totals, sales.PRODUCT_SALES_TOTALS_SQL),
     (jobs.unsold_products, sales.UNSOLD_PRODUCTS_SQL),
@@ -104,7 +107,7 @@ def odd(data_dir):
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the scale folders")
     con = duckdb.connect()
-    for t in ["purchase_lines", "shoppers", "catalog_products", "shop_categories", "order_log_lines", "publish_notes"]:
+    for t in ["purchase_lines", "shoppers", "catalog_products", "product_prices", "shop_categories", "order_log_lines", "publish_notes"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 
