@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry import session
 from basketry.functions import tilllog
-from basketry.plans import ingest, orderlog, pricing, quality, reports, sales
+from basketry.plans import forecast, ingest, orderlog, pricing, quality, reports, sales
 from basketry.sinks.publish import publish
 from basketry.sources.landed import Landed
 
@@ -396,6 +396,13 @@ def publish_categories(spark: SparkSession, folder: str, load_date=None) -> Data
     return spark.table(f"{db}.shop_categories")
 
 
+# --- forecasts ------------------------------------------------------------------------
+
+def category_demand_forecast(spark: SparkSession, folder: str, start: dt.date | str = "2026-06-01") -> DataFrame:
+    """Expected units per category in each of the four weeks from ``start``."""
+    return forecast.weekly_demand(daily_category_units(spark, folder), start)
+
+
 # --- prices and revenue --------------------------------------------------------------
 
 def product_price_history(spark: SparkSession, folder: str, rejected_path: str | None = None) -> DataFrame:
