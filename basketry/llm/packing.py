@@ -11,17 +11,21 @@ Every piece then looks up its place by its number among the pieces of its length
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from basketry.llm import tables
 from basketry.llm.words import ids_by_word
@@ -32,14 +36,24 @@ PARTNERS = 6
 
 
 class Vocabulary:
-    """A byte-level vocabulary, built once in each worker from the bytes of its rank file."""
+    """A byte-level vocabulary, built once in each worker from its rank file and the tokenizer file beside it.
+
+    The ranks encode fastest, but only the tokenizer file (``.json``) has the
+    added tokens, which stand for themselves wherever a text contains them. Texts
+    that do are encoded by the tokenizer.
+    """
 
     def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as file:
-            self.data = file.read()
+        self.data = Path(ranks_path).read_bytes()
+        self.definition = Path(ranks_path).with_suffix(".json").read_text(encoding="utf-8")
+        self.added = [token["content"] for token in json.loads(self.definition)["added_tokens"]]
 
     def __getstate__(self) -> dict:
-        return {"data": self.data}
+        return {"data": self.data, "definition": self.definition, "added": self.added}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
@@ -57,15 +71,20 @@ class Vocabulary:
         return spaced
 
     def text_ids(self, text: str) -> np.ndarray:
+        if any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(self.encoding.encode_ordinary(text), np.uint32)
 
     def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self.text_ids("".join(f" {word}" for word in words))
+        ids = np.array(self.encoding.encode_ordinary("".join(f" {word}" for word in words)), np.uint32)
         return ids, np.append(np.flatnonzero(self.spaced[ids]), len(ids))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end and where each text's begin."""
-        return ids_by_word(texts, self.word_ids, self.text_ids, first_apart=True)
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return ids_by_word(texts, self.word_ids, self.text_ids, first_apart=True, whole=whole)
 
 
 def pieces(docs: DataFrame, vocabulary_path: str, size: int = 2048, end_id: int = 0, text: str = "text") -> DataFrame:

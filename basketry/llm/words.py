@@ -21,6 +21,7 @@ def ids_by_word(
     encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
     encode_text: Callable[[str], np.ndarray],
     first_apart: bool,
+    whole: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts end to end, and where each text's begin (with the end of the last).
 
@@ -28,7 +29,8 @@ def ids_by_word(
     across one: a text then splits into independent words before each single
     space, and each distinct word is encoded once. ``encode_words`` returns the
     ids of the words, each with a space before it, and where each word's begin.
-    Texts with a blank next to other white space or at an end are encoded whole.
+    Texts with a blank next to other white space or at an end are encoded whole,
+    as are those that ``whole`` marks.
     ``first_apart``: a text's first word has no space before it.
     """
     lists = pc.split_pattern(texts, " ")
@@ -38,6 +40,8 @@ def ids_by_word(
     plain = pc.and_(pc.equal(pc.utf8_trim_whitespace(words), words), pc.greater(pc.binary_length(words), 0))
     found, starts = encode_words(pc.if_else(plain, words, "x").to_pylist())
     odd = np.add.reduceat(~plain.to_numpy(zero_copy_only=False)[word], bounds[:-1]) > 0
+    if whole is not None:
+        odd |= whole
 
     alone = [
         encode_text(texts[int(i)].as_py() if odd[i] else words[int(word[bounds[i]])].as_py())
