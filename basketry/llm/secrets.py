@@ -117,7 +117,9 @@ def find(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
     near = F.sequence(F.floor((F.col("part.start") - reach) / reach), F.floor((F.col("part.end") + reach) / reach))
     left = found.filter(F.size("weak") > 0).select("text_key", F.explode("weak").alias("part"))
     left = left.select("text_key", F.col("part").alias("own"), F.explode(near).alias("stretch"))
-    right = parts.select("text_key", F.col("part").alias("other"), F.floor(F.col("part.start") / reach).alias("stretch"))
+    # A long part counts in every stretch it covers, so that it also meets what stands near its end.
+    over = F.sequence(F.floor(F.col("part.start") / reach), F.floor(F.col("part.end") / reach))
+    right = parts.select("text_key", F.col("part").alias("other"), F.explode(over).alias("stretch"))
     linked = (
         left.join(right, ["text_key", "stretch"])
         .filter(
