@@ -593,10 +593,11 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to ``per_customer`` unbought products per customer id, best model score first."""
+    """Ten unbought products per customer id, best score first."""
     from basketry.plans import segments
 
-    return segments.product_recommendations(_landed(spark, folder).purchase_lines)
+    t = _landed(spark, folder)
+    return segments.product_recommendations(t.purchase_lines, products=t.catalog_products)
 
 
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,18 @@ def test_a_customer_who_bought_nearly_everything_gets_the_rest(spark):
     assert {(r["customer_id"], r["product_id"]) for r in recs} == {("c", f"p{i:03d}") for i in range(97, 100)}
 
 
+def test_lists_without_companions_go_on_with_best_sellers(spark):
+    # Made-up shop: no two products are bought together twice; "d" names no product.
+    rows = [("1", "a", "p1"), ("2", "b", "p2"), ("3", "c", "p3"), ("4", "e", "p3"), ("5", "f", "p4"), ("6", "d", None)]
+    purchases = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string")
+    products = spark.createDataFrame([("p1", "x"), ("p2", "x"), ("p3", "y"), ("p4", "y")], "product_id string, category_id string")
+    lists = {}
+    for r in sorted(segments.product_recommendations(purchases, per_customer=2, products=products).collect(), key=lambda r: r["rank"]):
+        lists.setdefault(r["customer_id"], []).append((r["rank"], r["product_id"]))
+    want = {"a": ["p2", "p3"], "b": ["p1", "p3"], "c": ["p4", "p1"], "e": ["p4", "p1"], "f": ["p3", "p1"], "d": ["p3", "p1"]}
+    assert lists == {c: list(enumerate(ps, 1)) for c, ps in want.items()}
+
+
 def test_segments_score_every_customer(spark):
     # Made-up purchases and till lines for three customers.
     purchases = spark.createDataFrame(
