@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,24 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b"
 CARD = r"(?<![\w.-])\d(?:[\x20-]?\d){12,18}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)[\x20.-]?|\d{2,4}[\x20.-])\d{3,4}(?:[\x20.-]\d{2,4}){1,3}(?![\w-])|(?<!\w)\+\d{7,15}(?!\w)"
+#: Groups of three or four digits; numbers with a country code; and, from a leading 0, pairs of digits or an undivided local number.
+PHONE = "|".join([
+    r"(?<!\w)(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)[\x20.-]?|\d{2,4}[\x20.-])\d{3,4}(?:[\x20.-]\d{2,4}){1,3}(?![\w-])",
+    r"(?<!\w)\+\d{7,15}(?!\w)",
+    r"(?<!\w)(?=\+(?:[\x20()./-]{0,3}\d){7})\+\d{1,3}[\x20./-]?(?:\(\d{1,5}\)|\d{1,5})(?:[\x20./-]?\d{2,10}){1,5}(?![\w-])",
+    r"(?<![\w.-])0\d(?:[\x20.-]?\d{2}){4}(?![\w-])",
+    r"(?<![\w.-])(?:\(0\d{1,4}\)[\x20./-]?|0\d{1,4}[\x20./-])\d{5,9}(?![\w-])",
+])
 TITLE = r"(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Señora?|Sra?|Госпожа|Господин|Κυρία|Κύριος)\b\.?"
-PERSON = rf"\b{TITLE}\x20(?P<name>[A-ZÀ-ÞΑ-ΩΆ-ΏА-ЯЁ][^\W\d_]+(?:[\x20-][A-ZÀ-ÞΑ-ΩΆ-ΏА-ЯЁ][^\W\d_]+){{0,2}})"
+NAME = r"[A-ZÀ-ÞΑ-ΩΆ-ΏА-ЯЁ][^\W\d_]+"
+PERSON = rf"\b{TITLE}\x20(?P<name>{NAME}(?:[\x20-]{NAME}){{0,2}})"
+#: Without a title, a listed given name and what follows it.
+UNTITLED = rf"\b(?=[A-ZΑ-ΩΆ-ΏА-Я])(?P<name>(?:{'|'.join(LIST_OF)})(?:[\x20-]{NAME}){{1,2}})"
 WITH_DIGITS = re.compile("|".join(f"(?P<{k}>{p})" for k, p in [("ip", ADDRESS), ("iban", ACCOUNT), ("card", CARD), ("ssn", SOCIAL), ("phone", PHONE)]))
 #: Digits with little between them, where alone the patterns above can match.
 DIGITS = re.compile(r"[0-9](?:[^0-9]{0,6}[0-9])+")
-EMAILS, PERSONS = re.compile(EMAIL), re.compile(PERSON)
+EMAILS, PERSONS, UNTITLED_PERSONS = re.compile(EMAIL), re.compile(PERSON), re.compile(UNTITLED)
+WORD = re.compile(r"[^\W\d_]+")
 
 
 def permuted(value: int, size: int, key: bytes, fits: Callable[[int], bool] = lambda v: True) -> int:
@@ -68,6 +80,13 @@ def permuted(value: int, size: int, key: bytes, fits: Callable[[int], bool] = la
             return value
 
 
+@lru_cache(1000)
+def other_names(names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """For each name the next one in a keyed circle, so that none stands for itself."""
+    circle = sorted(names, key=lambda name: permuted(names.index(name), len(names), key))
+    return dict(zip(circle, circle[1:] + circle[:1]))
+
+
 def same_form(text: str, key: bytes, fits: Callable[[str], bool] = lambda t: True) -> str:
     """Another text with the same kind of letter or digit at every place; other characters stay."""
     classes = [CLASS_OF.get(c, c) for c in text]
@@ -102,7 +121,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         for part in re.split(r"([\x20-])", value):
             names = LIST_OF.get(part)
             if names:
-                parts.append(names[permuted(names.index(part), len(names), key)])
+                parts.append(other_names(tuple(names), key)[part])
             else:
                 # The ending often tells the gender, so it stays.
                 parts.append(same_form(part[:-1], key, lambda t, end=part[-1:]: t + end not in LIST_OF) + part[-1:])
@@ -127,13 +146,21 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 
 def find(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of the personal data in a text, in order and without overlaps."""
+    """Start, end and kind of the personal data in a text, in order and without overlaps.
+
+    A person found once, after a title or by a listed given name, is found
+    wherever the text has a part of the name as a word.
+    """
     found = []
     for near in DIGITS.finditer(text):
         if near.end() - near.start() > 6:
             within = WITH_DIGITS.finditer(text, max(0, near.start() - 5), near.end() + 8)
             found += [(*m.span(), m.lastgroup) for m in within]
-    found += [(*m.span("name"), "name") for m in PERSONS.finditer(text)]
+    people = [m.span("name") for pattern in (PERSONS, UNTITLED_PERSONS) for m in pattern.finditer(text)]
+    if people:
+        parts = {part for start, end in people for part in WORD.findall(text[start:end])}
+        people += [m.span() for m in WORD.finditer(text) if m[0] in parts]
+    found += [(start, end, "name") for start, end in people]
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAILS.finditer(text)]
     found.sort(key=lambda f: (f[0], -f[1]))
