@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
@@ -24,12 +25,9 @@ from basketry.llm import tables
 from basketry.llm.lookups import looked_up
 from basketry.operators.ranking import top_per_group
 
-#: What each byte is: part of a word, a blank between words, or the end of a piece.
-BYTES = np.zeros(256, np.uint8)
-BYTES[[0x20, 0x09]] = 1
-BYTES[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = 2
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A") : ord("Z") + 1] += 32
+#: What each byte is: 0 in a word, 1 a blank between words, 2 the end of a piece.
+KINDS = bytes(2 if b in b".,;:!?\n\v\f\r" else 1 if b in b" \t" else 0 for b in range(256))
+LOWER = bytes(range(256)).lower()
 
 #: Bytes of text whose stripes a task fills at a time.
 READ = 1 << 24
@@ -41,39 +39,35 @@ def pieces_of_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of all texts end to end, and the number of the piece that each is in."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    first, last = offsets[0], offsets[-1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[first:last]
-    kind = BYTES[data]
-    edges = np.zeros(len(data) + 1, bool)
-    edges[offsets - first] = True
-    inside = kind == 0
-    before = np.concatenate([[False], inside[:-1]]) & ~edges[:-1]
-    starts = np.flatnonzero(inside & ~before)
-    piece = np.cumsum((kind == 2) | edges[:-1])[starts]
-    kept = LOWER[data[inside]]
-    # Word bytes stand end to end once all others are gone; a word begins where it did among them.
-    begins = np.cumsum(inside)[starts] - 1
-    bounds = np.append(begins, len(kept)).astype(np.int64)
+    text = (texts.buffers()[2] or pa.py_buffer(b"")).slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes()
+    kind = np.frombuffer(text.translate(KINDS), np.uint8)
+    edges = np.zeros(len(text) + 1, bool)
+    edges[offsets - offsets[0]] = True
+    inside = np.concatenate([[False], kind == 0, [False]])
+    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edges[:-1]))
+    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edges[1:])) + 1
+    piece = np.searchsorted(np.flatnonzero((kind == 2) | edges[:-1]), starts, "right")
+    # Word bytes stand end to end once all others are gone.
+    kept = np.frombuffer(text.translate(LOWER), np.uint8)[inside[1:-1]]
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(kept)])
     return words.dictionary_encode(), piece
 
 
 def runs(ids: np.ndarray, piece: np.ndarray, size: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``longest``: the distinct runs of that many words, as rows of word ids in order, and their counts."""
-    known, number = np.unique(ids, return_inverse=True)
-    rows, counts = known[:, None], np.bincount(number)
-    yield rows, counts
+    """For each length up to ``longest``: the distinct runs of that many words, as rows of word ids, and their counts."""
+    number, rows = ids, np.arange(size)[:, None]
+    yield rows, np.bincount(ids, minlength=size)
     for length in range(2, longest + 1):
         if len(ids) < length:
             return
-        whole = piece[: len(ids) - length + 1] == piece[length - 1 :]
-        codes = number[: len(whole)] * size + ids[length - 1 :]
-        # Runs that would cross into another piece stand aside, so that positions stay aligned.
-        codes[~whole] = -1
-        found, number, counts = np.unique(codes, return_inverse=True, return_counts=True)
-        crossed = int(len(found) and found[0] == -1)
+        codes = number[: len(ids) - length + 1] * size + ids[length - 1 :]
+        # Runs that would cross into another piece count as one that is left out.
+        codes[piece[: len(codes)] != piece[length - 1 :]] = -1
+        number, found = pd.factorize(codes)
         rows = np.column_stack([rows[found // size], found % size])
-        yield rows[crossed:], counts[crossed:]
+        whole = found >= 0
+        yield rows[whole], np.bincount(number, minlength=len(found))[whole]
 
 
 def by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
@@ -112,7 +106,7 @@ def frequent_words(docs: DataFrame) -> dict[str, dict[str, int]]:
 
 
 def stripes(docs: DataFrame, longest: int) -> DataFrame:
-    """Stripes of each task's texts: lang, first, slot, and the lists rest and n.
+    """Stripes of each task's texts: lang, first, slot, rest (all that follows, a line each) and n (how often).
 
     ``docs`` has lang and text. The stripe of the empty first word holds the number
     of all words. A frequent word's stripe is dealt into slots by what follows, so
@@ -149,8 +143,8 @@ def stripes(docs: DataFrame, longest: int) -> DataFrame:
             pa.array([lang] * len(starts), pa.string()),
             pa.concat_arrays([names, pa.array([""])]).take(pa.array(first[starts])),
             pa.array(slot[starts]),
-            pa.ListArray.from_arrays(bounds, rest.take(pa.array(order))),
-            pa.ListArray.from_arrays(bounds, pa.array(n[order].astype(np.int32))),
+            pc.binary_join(pa.ListArray.from_arrays(bounds, rest.take(pa.array(order))), "\n"),
+            pa.ListArray.from_arrays(bounds, pa.array(n[order])),
         ]
         return pa.RecordBatch.from_arrays(columns, names=["lang", "first", "slot", "rest", "n"])
 
@@ -171,7 +165,61 @@ def stripes(docs: DataFrame, longest: int) -> DataFrame:
         for lang, texts in held.items():
             yield filled(lang, pa.concat_arrays(texts))
 
-    return docs.select("lang", "text").mapInArrow(run, "lang string, first string, slot long, rest array<string>, n array<int>")
+    return docs.select("lang", "text").mapInArrow(run, "lang string, first string, slot long, rest string, n array<long>")
+
+
+def merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Sorted stripes, equal ones added up: the row that each starts at; and for each entry its stripe's number, rest and count."""
+    new = np.zeros(len(rows), bool)
+    new[:1] = True
+    for name in ("lang", "first", "slot"):
+        column = rows.column(name)
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+    lists = pc.split_pattern(rows.column("rest").combine_chunks(), "\n")
+    rest = lists.flatten().dictionary_encode()
+    size = max(len(rest.dictionary), 1)
+    codes = (np.cumsum(new) - 1)[pc.list_parent_indices(lists).to_numpy()] * size + rest.indices.to_numpy()
+    number, found = pd.factorize(codes)
+    total = np.bincount(number, rows.column("n").combine_chunks().flatten().to_numpy(), len(found)).astype(np.int64)
+    return np.flatnonzero(new), found // size, rest.dictionary.take(pa.array(found % size)), total
+
+
+def merge_stripes(dealt: DataFrame, least: int) -> DataFrame:
+    """lang, first, rest and f of what occurs ``least`` times or more, and of the stripe of the empty word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def frequent(rows: pa.Table, starts: np.ndarray, stripe: np.ndarray, rest: pa.Array, n: np.ndarray, below: int) -> pa.RecordBatch:
+            heads = rows.take(pa.array(starts))
+            empty = pc.equal(heads.column("first"), "").to_numpy()
+            kept = np.flatnonzero(((n >= least) | empty[stripe]) & (stripe < below))
+            columns = [heads.column(c).take(pa.array(stripe[kept])).combine_chunks() for c in ("lang", "first")]
+            return pa.RecordBatch.from_arrays([*columns, rest.take(pa.array(kept)), pa.array(n[kept])], names=["lang", "first", "rest", "f"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append(batch)
+            size += batch.nbytes
+            if size > READ:
+                rows = pa.Table.from_batches(held)
+                starts, stripe, rest, n = merged(rows)
+                last = len(starts) - 1
+                yield frequent(rows, starts, stripe, rest, n, last)
+                # The last stripe may go on in the next batch: only its merged form is held.
+                open_ = np.flatnonzero(stripe == last)
+                joined = pc.binary_join(pa.ListArray.from_arrays([0, len(open_)], rest.take(pa.array(open_))), "\n")
+                keys = [rows.column(c)[-1:].combine_chunks() for c in ("lang", "first", "slot")]
+                held = [pa.RecordBatch.from_arrays([*keys, joined, pa.ListArray.from_arrays([0, len(open_)], n[open_])], names=rows.column_names)]
+                size = 0
+        if held:
+            rows = pa.Table.from_batches(held)
+            starts, *entries = merged(rows)
+            yield frequent(rows, starts, *entries, len(starts))
+
+    keys = ["lang", "first", "slot"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "lang string, first string, rest string, f long")
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -179,13 +227,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     The empty phrase of size 0 has the number of all words of the language.
     """
-    # Stripes travel whole; grouping by all columns then needs no further shuffle.
-    dealt = stripes(docs, longest).repartition("lang", "first", "slot")
-    merged = dealt.select("lang", "first", "slot", F.inline(F.arrays_zip("rest", "n"))).groupBy("lang", "first", "slot", "rest")
-    merged = merged.agg(F.sum("n").alias("f")).filter(f"f >= {least} OR first = ''")
     phrase = F.when(F.col("rest") == "", F.col("first")).otherwise(F.concat_ws(" ", "first", "rest"))
     size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ", -1)))
-    return merged.select("lang", phrase.alias("phrase"), size.alias("size"), "f")
+    return merge_stripes(stripes(docs, longest), least).select("lang", phrase.alias("phrase"), size.alias("size"), "f")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
