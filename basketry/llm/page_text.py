@@ -2,17 +2,19 @@
 
 Pages of one host come from one template. Its tokens, tags in their place and
 fixed texts, occur equally often on the same pages, so tokens with equal
-occurrence vectors form classes; a class with enough pages and tokens belongs to
-the template. Classes nest by the containers their tokens stand in. What the
-template leaves open are its slots, and the innermost container that holds most
-of the slots' text is where the host puts its articles.
+occurrence vectors form classes. A class of several tokens, tags among them, on
+most of a host's pages belongs to the template. Its tags nest the page into
+slots; its texts are the same on every page and go. What stands in the slots
+is the article, apart from those that hold menus, notices, adverts and the like.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import tables
+from basketry.llm.lookups import looked_up
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)(?:>|\Z)|<[/!?][^>]*(?:>|\Z)|[^<]+|<""", re.S
@@ -31,32 +34,68 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that start where another of their kind would have to end.
 ENDS_ITSELF = {"p", "li", "tr", "td", "th", "dt", "dd", "option"}
-CONTAINERS = {"body", "main", "article", "section", "div", "td"}
-#: Elements and names of navigation, notices, adverts, forms and reader comments.
+#: Elements of navigation, notices and forms.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "head", "menu"}
-NAMED_ASIDE = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|menu|modal|nav|navigation|newsletter|notices?|popup|promo|related|replies|respond|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])""",
-    re.I,
+#: Words in class names, ids and roles of what isn't the article, and words that say nothing about it.
+ASIDE_WORDS = set(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus footer menu "
+    "modal nav navigation newsletter notice notices popup promo related replies reply respond search share sharing sidebar social sponsored "
+    "subscribe toolbar widget".split()
 )
+LAYOUT_WORDS = set(
+    "area articles bar block bottom box button buttons col column consent container form global hidden icons inner item items left link links "
+    "list outer page panel posts primary region right row secondary section sections signup site slot the thread top unit wrap wrapper".split()
+)
+NAMES = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[^\W\d_]+")
 HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 
 
+#: Arrow types of host, page, blocks and tokens.
+KINDS = [
+    pa.string(), pa.int64(), pa.list_(pa.struct([("token", pa.int64()), ("text", pa.string())])),
+    pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int32()), ("fixed", pa.bool_())])),
+]
+
+
 class Block(NamedTuple):
-    container: str
+    token: int
     text: str
     aside: bool
+    article: bool
+
+
+@lru_cache(10_000)
+def named_aside(attributes: str) -> bool:
+    """Whether a class name, id or role says that an element isn't the article.
+
+    All words of the name must do so or say nothing: ``share-buttons`` does,
+    ``share-price`` doesn't.
+    """
+    for found in NAMES.finditer(attributes):
+        for name in "".join(filter(None, found.groups())).split():
+            words = {word.lower() for word in WORD.findall(name)}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | LAYOUT_WORDS:
+                return True
+    return False
+
+
+def token(*parts: str | int) -> int:
+    """A signed 64-bit hash."""
+    value = xxhash.xxh64_intdigest("\n".join(map(str, parts)))
+    return value - 2**64 if value >= 2**63 else value
 
 
-def parse(source: str) -> tuple[list[Block], list[str]]:
-    """Text blocks of a page in order, and its tags in their containers.
+def parse(source: str) -> tuple[list[Block], list[int]]:
+    """Text blocks of a page in order, and its tags, each with the place it stands in.
 
     References are decoded and white space inside a block becomes one space.
     """
     blocks: list[Block] = []
-    tags: list[str] = []
+    tags: list[int] = []
     parts: list[str] = []
-    # Open elements: name, container path, whether inside something that isn't the article.
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    # Open elements: name, place, whether inside something that isn't the article, whether inside article or main.
+    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     raw = ""
 
     def flush() -> None:
@@ -64,7 +103,8 @@ def parse(source: str) -> tuple[list[Block], list[str]]:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                blocks.append(Block(stack[-1][1], text, stack[-1][2]))
+                _, place, aside, article = stack[-1]
+                blocks.append(Block(token(place, text), text, aside, article))
 
     for found in TOKEN.finditer(source):
         closing, name, rest = found.groups()
@@ -92,14 +132,16 @@ def parse(source: str) -> tuple[list[Block], list[str]]:
             continue
         if name in ENDS_ITSELF and stack[-1][0] == name:
             stack.pop()
-        _, container, aside = stack[-1]
-        tags.append(f"{container}<{name}>")
+        _, place, aside, article = stack[-1]
+        names = "".join("".join(filter(None, n)) for n in NAMES.findall(rest)) if rest else ""
+        place = token(place, name, names)
+        tags.append(place)
         if name in VOID:
             continue
-        aside = aside or name in ASIDE or (name == "header" and "article" not in container and "main" not in container)
-        if rest and not aside and name != "body":
-            aside = bool(NAMED_ASIDE.search(rest) or HIDDEN.search(rest))
-        stack.append((name, f"{container}/{name}" if name in CONTAINERS else container, aside))
+        aside = aside or name in ASIDE or (name == "header" and not article)
+        if rest and not aside and name not in ("html", "body", "main"):
+            aside = named_aside(rest) or bool(HIDDEN.search(rest))
+        stack.append((name, place, aside, article or name in ("article", "main")))
     flush()
     return blocks, tags
 
@@ -108,108 +150,75 @@ def host(url: str | None) -> str:
     return re.sub(r"^[a-z]+://|[/?#].*$", "", (url or "").strip().lower(), flags=re.S).removeprefix("www.")
 
 
-def _signed(value: int) -> int:
-    return value - 2**64 if value >= 2**63 else value
-
-
-def template_tokens(pages: DataFrame) -> DataFrame:
-    """Per host and token: the pages it is on, its occurrence vector's hash, container and text length.
+def parsed(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by what the page holds: host, page (a hash of it), blocks outside menus and the like, and tokens.
 
-    The hash is the exclusive or over (page, times) pairs, so partial results of
-    a very large host combine before they are shuffled.
+    If the page has an article or main element with text, only its blocks count.
+    Tokens are the tags and blocks, how often each occurs and whether it is text.
     """
+    source, address = pages.columns.index("html"), pages.columns.index("url")
+    added = "host string, page long, blocks array<struct<token:long,text:string>>, tokens array<struct<token:long,times:int,fixed:boolean>>"
+    schema = tables.extended(pages.drop("html"), added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: dict[tuple[str, int], list] = {}
-            for page, url, source in zip(*(c.to_pylist() for c in batch.columns)):
-                site, counts = host(url), {}
-                blocks, tags = parse(source or "")
-                for container, text, aside in [*(b for b in blocks if not b.aside), *((t, "", True) for t in tags)]:
-                    key = xxhash.xxh64_intdigest(f"{container}\n{text}")
-                    counts.setdefault(key, [0, container, len(text)])[0] += 1
-                for key, (times, container, size) in counts.items():
-                    row = seen.setdefault((site, key), [0, 0, 0, container if size else "", size])
-                    row[0] += 1
-                    row[1] += times
-                    row[2] ^= xxhash.xxh64_intdigest(f"{page} {times}")
-            signed = [(s, _signed(k), r[0], r[1], _signed(r[2]), *r[3:]) for (s, k), r in seen.items()]
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64())
-            columns = list(zip(*signed)) or [[]] * len(kinds)
-            names = ["host", "token", "pages", "times", "vector", "container", "size"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
-    schema = "host string, token long, pages long, times long, vector long, container string, size long"
-    return (
-        pages.select("page_id", "url", "html")
-        .mapInArrow(run, schema)
-        .groupBy("host", "token")
-        .agg(
-            *[F.sum(c).alias(c) for c in ("pages", "times")],
-            F.bit_xor("vector").alias("vector"),
-            F.max("container").alias("container"),
-            F.max("size").alias("size"),
-        )
-    )
-
-
-def article_containers(tokens: DataFrame, least_tokens: int = 3, share: float = 0.6) -> DataFrame:
-    """Per host, the innermost container with at least ``share`` of the text in the template's slots.
-
-    Tokens of one class are on the same pages equally often. A class is part of
-    the template if it has ``least_tokens`` tokens and is on more than two pages
-    and a quarter of the host's.
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                rows = []
+                for url, text in zip(batch.column(address).to_pylist(), batch.column(source).to_pylist()):
+                    blocks, tags = parse(text or "")
+                    blocks = [b for b in blocks if not b.aside]
+                    if any(b.article for b in blocks):
+                        blocks = [b for b in blocks if b.article]
+                    texts, tags = Counter(b.token for b in blocks), Counter(tags)
+                    tokens = [(t, n, False) for t, n in tags.items()] + [(t, n, True) for t, n in texts.items()]
+                    rows.append((host(url), token(text or ""), [(b.token, b.text) for b in blocks], tokens))
+                kept = batch.drop_columns(["html"]).columns
+                values = [pa.array(c, kind) for c, kind in zip(zip(*rows), KINDS)]
+                yield pa.RecordBatch.from_arrays([*kept, *values], names=schema.names)
+
+    return pages.mapInArrow(run, schema)
+
+
+def template_texts(pages: DataFrame, least_tokens: int = 3, least_pages: int = 5) -> DataFrame:
+    """Per host, the tokens of texts that belong to its template: host and fixed.
+
+    Tokens of one class are on the same pages equally often; the sums of two
+    hashes over (page, times) stand for the vector, so partial results of a very
+    large host combine before they are shuffled. A class is part of the template
+    if it has ``least_tokens`` tokens, tags among them, on more than half of the
+    host's pages, and the host has ``least_pages``. So a host has no more such
+    tokens than two of its pages hold on average.
     """
-    classes = tokens.groupBy("host", "pages", "times", "vector").agg(F.count(F.lit(1)).alias("tokens"))
-    most = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    fixed = classes.join(most, "host").filter(
-        (F.col("tokens") >= least_tokens) & (F.col("pages") > 2) & (F.col("pages") * 4 > F.col("host_pages"))
+    each = pages.select("host", "page", F.inline("tokens"))
+    lanes = [F.pmod(F.xxhash64("page", "times", F.lit(lane)), F.lit(1 << 32)) for lane in (0, 1)]
+    vector = ["pages", "times", "lane0", "lane1"]
+    tokens = each.groupBy("host", "token").agg(
+        F.max("fixed").alias("text"), F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"),
+        *[F.sum(lane).alias(f"lane{i}") for i, lane in enumerate(lanes)],
     )
-    slots = tokens.filter("size > 0").join(fixed, ["host", "pages", "times", "vector"], "left_anti")
-    filled = slots.groupBy("host", "container").agg(F.sum(F.col("size") * F.col("times")).alias("text"))
-    steps = F.split("container", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))
-    nested = filled.select("host", "text", F.explode(above).alias("container")).groupBy("host", "container").agg(F.sum("text").alias("text"))
-    whole = filled.groupBy("host").agg(F.sum("text").alias("whole"))
-    enough = nested.join(whole, "host").filter(F.col("text") >= share * F.col("whole"))
-    return enough.groupBy("host").agg(F.max_by("container", F.length("container")).alias("article"))
-
-
-def article_text(blocks: list[Block], article: str | None) -> str:
-    """The blocks in the host's article container, or in the page's own fullest one if it lacks that."""
-    rest = [b for b in blocks if not b.aside]
-    inside = [b for b in rest if article is not None and f"{b.container}/".startswith(f"{article}/")]
-    if not inside and rest:
-        sizes: dict[str, int] = {}
-        for b in rest:
-            sizes[b.container] = sizes.get(b.container, 0) + len(b.text)
-        fullest = max(sizes, key=sizes.get)
-        inside = [b for b in rest if f"{b.container}/".startswith(f"{fullest}/")]
-    return "\n".join(b.text for b in inside)
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).filter(F.col("host_pages") >= least_pages)
+    tokens = tables.stored(looked_up(tokens.filter("pages > 1"), sizes, ["host"]).filter("2 * pages > host_pages"), "tokens")
+    classes = tokens.groupBy("host", *vector).agg(F.count(F.lit(1)).alias("tokens"), F.min("text").alias("only_text"))
+    valid = classes.filter((F.col("tokens") >= least_tokens) & ~F.col("only_text"))
+    return tokens.filter("text").join(valid, ["host", *vector]).groupBy("host").agg(F.collect_set("token").alias("fixed"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``, the article's blocks joined by line breaks; '' if there are none.
 
-    ``pages`` needs page_id, url and html. Null urls share a host of their own,
-    null html is empty. Other columns pass through, but for an older ``text``.
+    ``pages`` needs url and html. Null urls share a host of their own, null html
+    is empty. Other columns pass through, but for an older ``text``. Where a
+    page has nothing but the template's texts, these are its text.
     """
-    articles = tables.stored(article_containers(template_tokens(pages)), "article-containers")
-    pages = pages.drop("text")
-    site = F.regexp_replace(F.lower(F.trim(F.coalesce("url", F.lit("")))), r"(?s)^[a-z]+://|[/?#].*$", "")
-    joined = pages.withColumn("_host", F.regexp_replace(site, r"^www\.", "")).join(
-        articles.select(F.col("host").alias("_host"), F.col("article").alias("_article")), "_host", "left"
-    ).drop("_host")
-    place = joined.columns.index("html")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sources, articles = batch.column(place).to_pylist(), batch.column("_article").to_pylist()
-            texts = [article_text(parse(source or "")[0], article) for source, article in zip(sources, articles)]
-            kept = batch.drop_columns(["html", "_article"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string())], names=[*kept.schema.names, "text"])
-
-    return joined.mapInArrow(run, tables.extended(joined.drop("html", "_article"), "text string"))
+    names = {c: f"own_{i}" for i, c in enumerate(pages.columns) if c not in ("url", "html", "text")}
+    back = {private: c for c, private in names.items()}
+    found = tables.stored(parsed(pages.drop("text").withColumnsRenamed(names)), "blocks")
+    joined = looked_up(found.drop("tokens"), template_texts(found), ["host"], spread_by=["page"])
+    slots = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("fixed", F.array().cast("array<long>")), b.token))
+    texts = F.transform(F.when(F.size(slots) > 0, slots).otherwise(F.col("blocks")), lambda b: b.text)
+    kept = [F.col(c).alias(back.get(c, c)) for c in found.columns if c not in ("host", "page", "blocks", "tokens")]
+    return joined.select(*kept, F.array_join(texts, "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
