@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry import session
 from basketry.functions import tilllog
-from basketry.plans import forecast, ingest, orderlog, pricing, quality, reports, sales
+from basketry.plans import erasure, forecast, ingest, orderlog, pricing, quality, reports, sales
 from basketry.sinks.publish import publish
 from basketry.sources.landed import Landed
 
@@ -403,6 +403,29 @@ def category_demand_forecast(spark: SparkSession, folder: str, start: dt.date |
     return forecast.weekly_demand(daily_category_units(spark, folder), start)
 
 
+def customer_return_forecast(spark: SparkSession, folder: str, start: dt.date | str = "2026-06-01") -> DataFrame:
+    """How likely each known customer is to order again in the 30 days from ``start``, to aim reminders."""
+    t = _landed(spark, folder)
+    return forecast.return_probabilities(orderlog.timed_orders(t.purchase_lines, t.order_log_lines), start)
+
+
+# --- personal data ----------------------------------------------------------------------
+
+def erase_inactive_shoppers(spark: SparkSession, folder: str, cutoff: dt.date | str = "2026-04-01") -> DataFrame:
+    """Publishes purchases and shoppers, erases people without an order since ``cutoff``, and returns the purchase lines.
+
+    Every sale stays; lines of erased people have no customer id.
+    """
+    t = _landed(spark, folder)
+    run = session.run_folder(spark, "erasure")
+    db = session.run_database(spark, run, "erasure")
+    names = [f"{db}.{name}" for name in ("purchase_lines", "shoppers")]
+    for name, feed in zip(names, (t.purchase_lines, t.shoppers)):
+        publish(spark, feed, name, os.path.join(run, name.split(".")[-1]), fmt="parquet")
+    erasure.erase_inactive(spark, *names, t.order_log_lines, cutoff, run, fmt="parquet")
+    return spark.table(names[0]).drop("load_date")
+
+
 # --- prices and revenue --------------------------------------------------------------
 
 def product_price_history(spark: SparkSession, folder: str, rejected_path: str | None = None) -> DataFrame:

@@ -108,7 +108,7 @@ def merge_orders(current: DataFrame | None, lines: DataFrame) -> DataFrame:
     return both.groupBy("order_id").agg(F.max_by(kept, arrival).alias("k")).select("order_id", "k.*")
 
 
-_LATEST_SQL = f"""{LOG_ROWS_SQL}, keyed AS (
+LATEST_SQL = f"""{LOG_ROWS_SQL}, keyed AS (
   SELECT *, NULLIF(trim(order_id, ' '), '') AS order_key FROM rows
 ), latest AS (
   SELECT order_key AS order_id, order_day, order_time, till, ts, source_file AS last_file, line_no AS last_line_no
@@ -116,7 +116,7 @@ _LATEST_SQL = f"""{LOG_ROWS_SQL}, keyed AS (
   QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY source_file DESC, line_no DESC) = 1
 )"""
 
-ORDER_TABLE_SQL = f"""WITH {_LATEST_SQL}
+ORDER_TABLE_SQL = f"""WITH {LATEST_SQL}
 SELECT order_id, order_day, order_time, till, last_file, last_line_no FROM latest
 """
 
@@ -246,11 +246,15 @@ def _customer_orders(purchases: DataFrame) -> DataFrame:
     )
 
 
+def timed_orders(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """customer_id, order_id and ordered_ts of each order of a customer whose time the log tells."""
+    timed = latest_lines(log_rows(lines)).where(F.col("ordered_ts").isNotNull()).select("order_id", "ordered_ts")
+    return _customer_orders(purchases).join(timed, "order_id")
+
+
 def customer_order_span(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Per customer: first and last timed order and how many orders have a time."""
-    timed = latest_lines(log_rows(lines)).where(F.col("ordered_ts").isNotNull()).select("order_id", "ordered_ts")
-    joined = _customer_orders(purchases).join(timed, "order_id")
-    return joined.groupBy("customer_id").agg(
+    return timed_orders(purchases, lines).groupBy("customer_id").agg(
         F.min("ordered_ts").alias("first_order_at"),
         F.max("ordered_ts").alias("last_order_at"),
         F.count(F.lit(1)).alias("timed_orders"),
@@ -267,7 +271,7 @@ def first_purchase_cohorts(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_ORDER_SPAN_SQL = f"""WITH {_LATEST_SQL},
+CUSTOMER_ORDER_SPAN_SQL = f"""WITH {LATEST_SQL},
 co AS (SELECT DISTINCT customer_id, order_id FROM purchase_lines WHERE customer_id IS NOT NULL AND order_id IS NOT NULL)
 SELECT co.customer_id, MIN(l.ts) AS first_order_at, MAX(l.ts) AS last_order_at, COUNT(*)::BIGINT AS timed_orders
 FROM co JOIN latest l ON co.order_id = l.order_id WHERE l.ts IS NOT NULL
@@ -305,7 +309,7 @@ def customer_rfm_features(
     )
 
 
-CUSTOMER_RFM_FEATURES_SQL = f"""WITH {_LATEST_SQL},
+CUSTOMER_RFM_FEATURES_SQL = f"""WITH {LATEST_SQL},
 co AS (SELECT DISTINCT customer_id, order_id FROM purchase_lines WHERE customer_id IS NOT NULL AND order_id IS NOT NULL),
 last AS (SELECT co.customer_id, MAX(l.order_day) AS last_day FROM co JOIN latest l ON co.order_id = l.order_id
          WHERE l.order_day IS NOT NULL GROUP BY co.customer_id),
@@ -331,7 +335,7 @@ def daily_category_units(purchases: DataFrame, products: DataFrame, lines: DataF
     return joined.groupBy("order_day", "category_id").agg(F.sum("units").alias("units"))
 
 
-DAILY_CATEGORY_UNITS_SQL = f"""WITH {_LATEST_SQL}
+DAILY_CATEGORY_UNITS_SQL = f"""WITH {LATEST_SQL}
 SELECT l.order_day, p.category_id, CAST(SUM({sql_whole('a.qty')}) AS BIGINT) AS units
 FROM purchase_lines a JOIN latest l ON a.order_id = l.order_id
 JOIN catalog_products p ON a.product_id = p.product_id

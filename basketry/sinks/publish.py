@@ -161,11 +161,12 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
 
 
 def labels_for(df: DataFrame, name: str, rows: int, note: TableNote | None) -> dict:
-    """Labels for a published table: notes or defaults, plus the size class."""
-    if note is not None:
-        labels = {"published": note.published.lower(), "description": note.description}
+    """Labels for a published table: notes or defaults, plus the size class. A NULL in the notes counts as not set."""
+    labels = {"published": ((note and note.published) or "true").lower()}
+    if note is not None and note.description is not None:
+        labels["description"] = note.description
     else:
-        labels = {"published": "true", "schema": schema_text(df)}
+        labels["schema"] = schema_text(df)
     labels["size"] = "small" if rows < SMALL_BELOW else "big"
     return labels
 

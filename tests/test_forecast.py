@@ -31,3 +31,29 @@ def test_forecast_is_no_worse_than_repeating_the_last_week(spark, small_dir):
         ours += abs(r["units"] - real)
         repeated += abs(sold.get((r["category_id"], -1), 0) - real)
     assert 0 < ours <= repeated
+
+
+def test_return_probabilities_rank_and_add_up_like_what_happened(spark, small_dir):
+    from basketry.plans.orderlog import timed_orders
+    from basketry.sources.landed import Landed
+
+    t = Landed(spark, small_dir)
+    orders = timed_orders(t.purchase_lines, t.order_log_lines).cache()
+    day = F.col("ordered_ts").cast("date")
+    came = {r[0] for r in orders.where((day >= "2026-06-01") & (day < "2026-07-01")).select("customer_id").distinct().collect()}
+    before = {r[0]: r[1] for r in orders.where(day < "2026-06-01").groupBy("customer_id").count().collect()}
+    got = {r[0]: r[1] for r in jobs.customer_return_forecast(spark, small_dir).collect()}
+    assert got.keys() == before.keys() and all(0 <= p <= 1 for p in got.values())
+
+    def ranked_right(score):
+        yes, no = [score[c] for c in score if c in came], [score[c] for c in score if c not in came]
+        return sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no))
+
+    assert ranked_right(got) >= ranked_right(before) - 0.05
+    assert abs(sum(got.values()) / len(got) - len(came & got.keys()) / len(got)) <= 0.1
+
+
+def test_return_probabilities_without_anyone_who_came_back(spark):
+    orders = spark.createDataFrame([("a", "2026-05-30 10:00:00")], "customer_id string, ts string").selectExpr("customer_id", "ts::timestamp_ntz AS ordered_ts")
+    assert [tuple(r) for r in forecast.return_probabilities(orders, "2026-06-01").collect()] == [("a", 0.5)]
+    assert forecast.return_probabilities(orders.limit(0), "2026-06-01").count() == 0
