@@ -187,9 +187,14 @@ def link(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9) -> Da
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    lost = link(docs.select("doc_id", "text")).filter("not kept").select("doc_id")
-    return docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, whichever has the least hash.
+
+    Documents are told apart by id and text, so one that shares its id with a
+    near copy stays. Rows that repeat both stay or go together.
+    """
+    own = F.xxhash64("doc_id", "text")
+    lost = link(docs.select(own.alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("_lost"))
+    return docs.join(lost, own == F.col("_lost"), "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

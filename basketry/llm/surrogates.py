@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from secrets import token_hex
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -34,6 +35,8 @@ ALPHABETS = [
     "0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "áàâäéèêëíìîïóòôöúùûü", "ÁÀÂÄÉÈÊËÍÌÎÏÓÒÔÖÚÙÛÜ",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
+#: Country codes of two digits; 1 and 7 stand alone and all others have three.
+TWO_DIGITS = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
 CLASS_OF = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
 LIST_OF = {name: names for names in GIVEN_NAMES for name in names}
 
@@ -60,26 +63,49 @@ WITH_DIGITS = re.compile("|".join(f"(?P<{k}>{p})" for k, p in [("ip", ADDRESS),
 DIGITS = re.compile(r"[0-9](?:[^0-9]{0,6}[0-9])+")
 EMAILS, PERSONS, UNTITLED_PERSONS = re.compile(EMAIL), re.compile(PERSON), re.compile(UNTITLED)
 WORD = re.compile(r"[^\W\d_]+")
+#: Names that are also months, where the words around them speak of a date.
+MONTH = re.compile(
+    r"(?:\b\d{1,2}\.?\x20|\b(?:in|since|until|by|early|late|last|next|every|im|seit|bis|en|de|desde)\x20)(?:April|May|June|August|Mai|Juni|Avril|Abril)\b"
+    r"|\b(?:April|May|June|August|Mai|Juni|Avril|Abril)(?=\x20\d)"
+)
 
 
-def permuted(value: int, size: int, key: bytes, fits: Callable[[int], bool] = lambda v: True) -> int:
-    """A keyed permutation of 0 .. size - 1 that maps the values that ``fits`` accepts onto each other.
+def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of 0 .. size - 1, or the way back.
 
-    Eight Feistel rounds permute a power of four; values outside the range or
-    that don't fit are permuted again.
+    Eight Feistel rounds permute a power of four; values outside the range are
+    permuted again.
     """
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     width, mask = (half + 7) // 8, (1 << half) - 1
+
+    def mixed(turn: int, part: int) -> int:
+        digest = hashlib.blake2b(bytes([turn, half % 256]) + part.to_bytes(width, "little"), key=key, digest_size=min(64, width + 8))
+        return int.from_bytes(digest.digest(), "little") & mask
+
     while True:
         left, right = value >> half, value & mask
-        for turn in range(8):
-            digest = hashlib.blake2b(bytes([turn, half % 256]) + right.to_bytes(width, "little"), key=key, digest_size=min(64, width + 8))
-            left, right = right, left ^ (int.from_bytes(digest.digest(), "little") & mask)
+        for turn in range(7, -1, -1) if back else range(8):
+            left, right = (right ^ mixed(turn, left), left) if back else (right, left ^ mixed(turn, right))
         value = left << half | right
-        if value < size and fits(value):
+        if value < size:
             return value
 
 
+def following(value: int, size: int, key: bytes, fits: Callable[[int], bool] = lambda v: True) -> int:
+    """The next value that ``fits`` in a keyed circle of 0 .. size - 1.
+
+    Different values have different successors, and none is its own unless no
+    other fits.
+    """
+    at = permuted(value, size, key)
+    while True:
+        at = (at + 1) % size
+        found = permuted(at, size, key, back=True)
+        if found == value or fits(found):
+            return found
+
+
 @lru_cache(1000)
 def other_names(names: tuple[str, ...], key: bytes) -> dict[str, str]:
     """For each name the next one in a keyed circle, so that none stands for itself."""
@@ -102,7 +128,7 @@ def same_form(text: str, key: bytes, fits: Callable[[str], bool] = lambda t: Tru
         return "".join(reversed(out))
 
     form = hashlib.blake2b("".join(letters[0] for letters in classes).encode(), key=key).digest()
-    return written(permuted(value, size, form, lambda v: fits(written(v))))
+    return written(following(value, size, form, lambda v: fits(written(v))))
 
 
 def checksum_holds(digits: str) -> bool:
@@ -112,19 +138,27 @@ def checksum_holds(digits: str) -> bool:
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
-    """The surrogate of one value. Numbers depend on their digits only, whatever stands between these."""
+    """The surrogate of one value, which differs from it.
+
+    Numbers depend on their digits only, whatever stands between these, and names
+    on their letters, whatever their case.
+    """
     key = hashlib.blake2b(kind.encode(), key=key).digest()
     if kind == "email":
         return same_form(value.lower(), key) + ".example"
     if kind == "name":
         parts = []
         for part in re.split(r"([\x20-])", value):
-            names = LIST_OF.get(part)
+            plain = part.capitalize()
+            names = LIST_OF.get(plain)
             if names:
-                parts.append(other_names(tuple(names), key)[part])
+                new = other_names(tuple(names), key)[plain]
             else:
-                # The ending often tells the gender, so it stays.
-                parts.append(same_form(part[:-1], key, lambda t, end=part[-1:]: t + end not in LIST_OF) + part[-1:])
+                # The ending often tells the gender, so it stays where there is enough before it.
+                kept = plain[-1:].lower() if len(part) > 3 else ""
+                new = same_form(plain.lower()[: len(part) - len(kept)], key, lambda t, end=kept: (t + end).capitalize() not in LIST_OF) + kept
+                new = "".join(n.upper() if old.isupper() and len(n.upper()) == 1 else n for n, old in zip(new, part))
+            parts.append(new.upper() if part.isupper() and len(part) > 1 else new)
         return "".join(parts)
     if kind == "ip":
         number = int.from_bytes(bytes(map(int, value.split("."))), "big")
@@ -137,7 +171,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         valid = checksum_holds(digits)
         new = digits[0] + same_form(digits[1:], key, lambda t: checksum_holds(digits[0] + t) == valid)
     elif value.startswith("+"):
-        country = len(re.match(r"\+(\d{1,3}(?=\D)|\d)", value)[1])
+        country = 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGITS else 3
         new = digits[:country] + same_form(digits[country:], key)
     else:
         new = same_form(digits, key)
@@ -159,7 +193,9 @@ def find(text: str) -> list[tuple[int, int, str]]:
     people = [m.span("name") for pattern in (PERSONS, UNTITLED_PERSONS) for m in pattern.finditer(text)]
     if people:
         parts = {part for start, end in people for part in WORD.findall(text[start:end])}
-        people += [m.span() for m in WORD.finditer(text) if m[0] in parts]
+        dates = {m.end() for m in MONTH.finditer(text)}
+        parts = {part.casefold() for part in parts}
+        people += [m.span() for m in WORD.finditer(text) if m[0][0].isupper() and m[0].casefold() in parts and m.end() not in dates]
     found += [(start, end, "name") for start, end in people]
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAILS.finditer(text)]
@@ -205,6 +241,6 @@ def replace(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.mapInArrow(run, tables.extended(docs, "replaced array<struct<kind string, start int, end int>>"))
 
 
-def surrogate_documents(spark: SparkSession, folder: str, key: str = "example key") -> DataFrame:
-    """Documents with surrogates for the personal data in them."""
-    return replace(tables.read(spark, folder, "documents").select("doc_id", "text"), key)
+def surrogate_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Documents with surrogates for the personal data in them, under a new key that nobody keeps unless one is given."""
+    return replace(tables.read(spark, folder, "documents").select("doc_id", "text"), key or token_hex(32))

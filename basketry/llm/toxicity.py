@@ -26,8 +26,6 @@ from basketry.llm import tables
 
 #: Words that address someone, in English, German, French and Spanish.
 ADDRESS = set("you your yours yourself u du dich dir dein deine ihr euch euer sie tu te toi ton ta tes vous votre vos tú ti tus usted ustedes vosotros".split())
-#: Insults that the lexicon holds whatever the labels show.
-INSULTS = "idiot moron stupid loser scum trash worthless pathetic disgusting clown imbecile".split()
 #: Characters that stand in for letters.
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 EDGES = ".,;:!?\"'()[]{}<>|*#%&$-_/\\«»„“”¿¡…"
@@ -73,9 +71,8 @@ def learn_lexicon(labelled: DataFrame, most: int = 2000, least_documents: int =
         yield table(all_, toxic)
 
     total, bad = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    lexicon = {word: math.log(20) for word in INSULTS}
     if not 0 < bad < total:
-        return lexicon
+        return {}
     rate = bad / total
     counts = labelled.select("text", "label").mapInArrow(count, "term string, n long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
@@ -88,7 +85,7 @@ def learn_lexicon(labelled: DataFrame, most: int = 2000, least_documents: int =
     odds = F.log((F.col("toxic") + 0.5) / (F.col("n") - F.col("toxic") + 0.5)) - math.log(rate / (1 - rate))
     strong = counts.filter((F.col("toxic") >= least_documents) & (share > rate) & (gain >= least_gain))
     strong = strong.select("term", odds.alias("odds"), gain.alias("gain")).orderBy(F.desc("gain"), "term").limit(most)
-    return lexicon | {term: odds for term, odds, _ in strong.filter("odds > 1").collect()}
+    return {term: odds for term, odds, _ in strong.filter("odds > 1").collect()}
 
 
 def _word_values(word: str, lexicon: dict[str, float]) -> tuple:
@@ -188,8 +185,10 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents whose score stays below ``least``."""
-    return score(docs, labels).filter(F.col("score") < least).select(*docs.columns)
+    """The documents whose score stays below ``least``, with all their columns."""
+    own = docs.withColumnRenamed("score", "_own_score")
+    kept = score(own, labels).filter(F.col("score") < least).select(*own.columns)
+    return kept.withColumnRenamed("_own_score", "score") if "score" in docs.columns else kept
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
