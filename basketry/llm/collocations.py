@@ -30,7 +30,9 @@ KINDS = bytes(2 if b in b".,;:!?\n\v\f\r" else 1 if b in b" \t" else 0 for b in
 LOWER = bytes(range(256)).lower()
 
 #: Bytes of text whose stripes a task fills at a time.
-READ = 1 << 24
+READ = 1 << 22
+#: Bytes of stripes that are merged at a time, and stripes that leave a task together.
+MERGED, SENT = 1 << 23, 20_000
 #: A word's stripe is dealt into one slot for each time that it has this share of all words.
 SHARE = 1 / 4096
 
@@ -70,11 +72,15 @@ def runs(ids: np.ndarray, piece: np.ndarray, size: int, longest: int) -> Iterato
         yield rows[whole], np.bincount(number, minlength=len(found))[whole]
 
 
-def by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
-    """The texts of each language in a batch of lang and text."""
-    langs = batch.column(0).dictionary_encode()
-    for code, lang in enumerate(langs.dictionary.to_pylist()):
-        yield lang, batch.column(1).filter(pc.equal(langs.indices, code))
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+    """The texts of each language, whole and about ``READ`` bytes at a time, from batches of lang and text."""
+    for batch in batches:
+        place = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // READ
+        bounds = [0, *np.flatnonzero(np.diff(place)) + 1, batch.num_rows]
+        for start, end in zip(bounds, bounds[1:]):
+            part = batch.slice(start, end - start)
+            langs = part.column(0).dictionary_encode()
+            yield {lang: part.column(1).filter(pc.equal(langs.indices, code)) for code, lang in enumerate(langs.dictionary.to_pylist())}
 
 
 def frequent_words(docs: DataFrame) -> dict[str, dict[str, int]]:
@@ -86,8 +92,8 @@ def frequent_words(docs: DataFrame) -> dict[str, dict[str, int]]:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {lang: pieces_of_words(texts)[0] for lang, texts in by_lang(batch)}
+        for texts in stretches(batches):
+            found = {lang: pieces_of_words(of_lang)[0] for lang, of_lang in texts.items()}
             total = sum(map(len, found.values()))
             rows = [("", "", total)]
             for lang, words in found.items():
@@ -151,19 +157,18 @@ def stripes(docs: DataFrame, longest: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[pa.Array]] = defaultdict(list)
         size: dict[str, int] = defaultdict(int)
-        for batch in batches:
-            for lang, texts in by_lang(batch):
-                # Texts are taken whole, as many at a time as fill the stretch that is read at once.
-                place = np.cumsum(pc.binary_length(texts).to_numpy()) // READ
-                bounds = [0, *np.flatnonzero(np.diff(place)) + 1, len(texts)]
-                for start, end in zip(bounds, bounds[1:]):
-                    held[lang].append(texts.slice(start, end - start))
-                    size[lang] += held[lang][-1].nbytes
-                    if size[lang] >= READ:
-                        yield filled(lang, pa.concat_arrays(held.pop(lang)))
-                        size[lang] = 0
-        for lang, texts in held.items():
-            yield filled(lang, pa.concat_arrays(texts))
+        for texts in stretches(batches):
+            for lang, of_lang in texts.items():
+                held[lang].append(of_lang)
+                size[lang] += of_lang.nbytes
+                if size[lang] >= READ:
+                    yield from parts(filled(lang, pa.concat_arrays(held.pop(lang))))
+                    size[lang] = 0
+        for lang, of_lang in held.items():
+            yield from parts(filled(lang, pa.concat_arrays(of_lang)))
+
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(at, SENT) for at in range(0, batch.num_rows, SENT))
 
     return docs.select("lang", "text").mapInArrow(run, "lang string, first string, slot long, rest string, n array<long>")
 
@@ -202,7 +207,7 @@ def merge_stripes(dealt: DataFrame, least: int) -> DataFrame:
                 continue
             held.append(batch)
             size += batch.nbytes
-            if size > READ:
+            if size > MERGED:
                 rows = pa.Table.from_batches(held)
                 starts, stripe, rest, n = merged(rows)
                 last = len(starts) - 1

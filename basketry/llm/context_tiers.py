@@ -34,9 +34,9 @@ from basketry.llm import tables
 from basketry.llm.words import ranges
 
 #: Bytes of text that are encoded at a time.
-READ = 1 << 24
+READ = 1 << 22
 #: Words that a worker remembers before it starts anew.
-KNOWN = 1_000_000
+KNOWN = 500_000
 
 
 class WordVocabulary:

@@ -214,7 +214,8 @@ def extract(pages: DataFrame) -> DataFrame:
     names = {c: f"own_{i}" for i, c in enumerate(pages.columns) if c not in ("url", "html", "text")}
     back = {private: c for c, private in names.items()}
     found = tables.stored(parsed(pages.drop("text").withColumnsRenamed(names)), "blocks")
-    joined = looked_up(found.drop("tokens"), template_texts(found), ["host"], spread_by=["page"])
+    # Once stored, a small table of templates is known to be small, and the texts need no shuffle.
+    joined = found.drop("tokens").join(tables.stored(template_texts(found), "templates"), "host", "left")
     slots = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("fixed", F.array().cast("array<long>")), b.token))
     texts = F.transform(F.when(F.size(slots) > 0, slots).otherwise(F.col("blocks")), lambda b: b.text)
     kept = [F.col(c).alias(back.get(c, c)) for c in found.columns if c not in ("host", "page", "blocks", "tokens")]
