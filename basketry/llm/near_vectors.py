@@ -91,7 +91,7 @@ def link(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 10_000) ->
 
     ``vectors`` has vec_id, label and embedding. Only vectors of one label are
     compared. Rows with a null label or vector, a null or non-finite component or
-    no length link with nothing, nor do vectors with different numbers of
+    no length or no vec_id link with nothing, nor do vectors with different numbers of
     components. Equal vectors are compared once and counted each. Rotations are
     learned from about ``sample_rows`` vectors of each number of components, by a
     hash of the id; every vector is indexed.
@@ -159,8 +159,8 @@ def link(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 10_000) ->
     component = F.coalesce("component", "id", "vec_id")
     return result.select(
         "vec_id",
-        F.coalesce(F.col("weight") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
+        F.when(F.col("vec_id").isNull(), 0).otherwise(F.coalesce(F.col("weight") - 1 + F.coalesce("links", F.lit(0)), F.lit(0))).cast("long").alias("n_links"),
+        F.when(F.col("vec_id").isNotNull(), component).alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
     )
 
