@@ -138,8 +138,8 @@ def trie(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``turns`` has sequence, at (from 0 without gaps), length, a, b (what the turn
     is) and size; a sequence of n turns has n + 1 rows, the last one standing for
-    its end (a and b 0, size null). Nodes: name and name2 (128 bits), sequence (the least that begins
-    so), depth, members, children, leaves and saved (over the subtree, size times
+    its end (a and b 0, size null). Nodes: name and name2 (128 bits), sequence
+    (the least that begins so), depth, members, children, leaves and saved (over the subtree, size times
     the members but one), and parent_sequence. Prefixes: sequence, at, name,
     name2 and last (whether the sequence ends there). No rows give no nodes.
     """
