@@ -147,7 +147,7 @@ def alike(table: pa.Table, needed: dict[int, int], threshold: float) -> Callable
     return test
 
 
-def link(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9) -> DataFrame:
+def link(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9, counted: bool = True) -> DataFrame:
     """Each document's number of links, component and whether it is the component's first.
 
     ``docs`` has doc_id and text. Two documents are linked if the sets of their
@@ -155,6 +155,9 @@ def link(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9) -> Da
     with equal sets are compared once and counted each. A pair at the threshold
     is missed with a chance of about 5e-8 by the bands and ``tolerance`` by the
     pruning. Documents without an id or without words link with nothing.
+
+    Counting links compares all texts of a cluster with each other. Where only the
+    components matter, ``counted=False`` leaves ``n_links`` null and spares most of that.
     """
     needed = least_matches(threshold, tolerance)
     texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -167,20 +170,26 @@ def link(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9) -> Da
     shared = bands.groupBy("group").count().filter("count > 1").select("group")
     candidates = tables.stored(bands.join(shared, "group"), "band-candidates")
     members = candidates.join(classes.select("id", "weight", "signature"), "id")
-    clusters = pairs.components(pairs.links(members, lambda table: likely(table, needed)))
+    clusters = pairs.components(pairs.connections(members, lambda table: likely(table, needed)))
 
     clusters = tables.stored(clusters.withColumnRenamed("component", "group"), "clusters")
     # Rows that repeat an id may have other texts: only the one that the class describes counts.
     chosen = described(texts.join(clusters.select("id"), "id"), with_shingles=True)
     sets = chosen.join(classes.select("digest", "id", "weight"), ["digest", "id"]).dropDuplicates(["digest", "id"])
-    found = tables.stored(pairs.links(sets.join(clusters, "id"), lambda table: alike(table, needed, threshold)), "text-links")
-
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = classes.select("digest", "id", "weight").join(counts, "id", "left").join(pairs.components(found), "id", "left")
-    classes = classes.select("digest", F.coalesce("component", "id").alias("component"), (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    sets = sets.join(clusters, "id")
+    if counted:
+        found = tables.stored(pairs.links(sets, lambda table: alike(table, needed, threshold)), "text-links")
+        counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+        classes = classes.select("digest", "id", "weight").join(counts, "id", "left")
+        n_links = F.col("weight") - 1 + F.coalesce("links", F.lit(0))
+    else:
+        found = pairs.connections(tables.stored(sets, "cluster-texts"), lambda table: alike(table, needed, threshold))
+        n_links = F.lit(None).cast("long")
+    classes = classes.join(pairs.components(found), "id", "left")
+    classes = classes.select("digest", F.coalesce("component", "id").alias("component"), n_links.alias("n_links"))
     joined = each.select("id", "digest").join(classes, "digest").select("id", "n_links", "component")
     rest = docs.select(F.col("doc_id").cast("long").alias("id"), F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")).alias("size"))
-    rest = rest.filter("id is null or size = 0").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    rest = rest.filter("id is null or size = 0").select("id", F.lit(0 if counted else None).cast("long").alias("n_links"), F.col("id").alias("component"))
     return joined.union(rest).select(
         F.col("id").alias("doc_id"), "n_links", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept")
     )
@@ -193,7 +202,7 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     near copy stays. Rows that repeat both stay or go together.
     """
     own = F.xxhash64("doc_id", "text")
-    lost = link(docs.select(own.alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("_lost"))
+    lost = link(docs.select(own.alias("doc_id"), "text"), counted=False).filter("not kept").select(F.col("doc_id").alias("_lost"))
     return docs.join(lost, own == F.col("_lost"), "left_anti")
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm import tables
@@ -49,10 +50,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest.combine_chunks()
 
 
+def piece_numbers(keys: np.ndarray) -> np.ndarray:
+    """The number of the piece of work that each row belongs to, from 0."""
+    return np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(0))])
+
+
 def pairs_of(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the pairs that the pieces of work in ``table`` compare, some at a time."""
     keys = np.stack([table.column(k).to_numpy() for k in KEYS])
-    piece = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(0))])
+    piece = piece_numbers(keys)
     inside, block = keys[1] == keys[2], table.column("block").to_numpy()
     left, away, held = np.arange(len(piece)), 1, []
     while True:
@@ -112,6 +118,61 @@ def links(members: DataFrame, linked: Callable[[pa.Table], Callable[[np.ndarray,
     return blocked(members).mapInArrow(run, "id long, other long, links long")
 
 
+def connections(members: DataFrame, linked: Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> DataFrame:
+    """Pairs of ids, id and other, that connect the same members as all links within groups do.
+
+    Takes what ``links`` takes, for when it only matters who is connected. Each
+    block of a group is compared by itself, with the group's first member as a
+    guest, and pairs that are connected already are skipped. Only members that
+    don't reach the first one this way meet the other blocks. The work on a
+    group of copies thus grows with its size, not with its square.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            test, ids = linked(table), table.column("id").to_numpy()
+            keys = np.stack([table.column(k).to_numpy() for k in KEYS])
+            piece, rows = piece_numbers(keys), np.arange(len(ids))
+            first = np.searchsorted(piece, piece)
+            label = rows
+            # Across two blocks, rows of one side aren't compared, so only single blocks start with their first row.
+            guests = [(first[rows != first], rows[rows != first])] if (keys[1] == keys[2]).all() else []
+            for left, right in chain(guests, pairs_of(table)):
+                new = label[left] != label[right]
+                left, right = left[new], right[new]
+                true = test(left, right)
+                if true.any():
+                    label = least_linked(len(ids), np.concatenate([rows, left[true]]), np.concatenate([label, right[true]]))
+            apart = (label != label[first]) & (table.column("blocks").to_numpy() > 1)
+            told = apart | (label != rows)
+            columns = (keys[0][told], ids[told], ids[label[told]], apart[told])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["group", "id", "other", "apart"])
+
+    def compared(pieces: DataFrame, label: str) -> DataFrame:
+        pieces = pieces.repartition(*KEYS).sortWithinPartitions(*KEYS, "later")
+        return tables.stored(pieces.mapInArrow(run, "group long, id long, other long, apart boolean"), label)
+
+    def each(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("count"), F.min("id").alias("first")).filter("count > 1")
+    dealt = members.join(sizes.select("group", "first", F.ceil(F.col("count") / WIDTH).alias("blocks")), "group")
+    dealt = dealt.withColumn("later", F.col("id") != F.col("first")).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    own = dealt.withColumn("block", F.explode(F.when(F.col("later"), F.array("block")).otherwise(each("blocks"))))
+    found = compared(own.withColumn("low", F.col("block")).withColumn("high", F.col("block")), "connections")
+
+    apart = found.filter("apart").select("group", "id")
+    if apart.isEmpty():
+        return found.select("id", "other")
+    # One side has the members that are apart, the other all members; a piece holds a block of each.
+    parts = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / WIDTH).alias("parts"))
+    everyone = dealt.join(parts, "group")
+    some = everyone.join(apart, ["group", "id"]).withColumn("low", F.pmod(F.xxhash64("id"), "parts")).withColumn("high", F.explode(each("blocks")))
+    everyone = everyone.withColumn("low", F.explode(each("parts"))).withColumn("high", F.col("block"))
+    sides = [side.withColumn("high", -1 - F.col("high")).withColumn("block", F.lit(n).cast("long")) for n, side in enumerate((some, everyone))]
+    return found.union(compared(sides[0].unionByName(sides[1]), "connections-across")).select("id", "other")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The least id that each linked id can reach: id and component.
 
