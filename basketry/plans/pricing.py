@@ -5,15 +5,16 @@ text. Ids compare as the whole numbers they spell, so ``'0123'`` is order 123.
 
 Scale notes. The price feed, the catalogue and the till log are reduced to one row
 per product and day, per product and per order before any join, so repeated rows
-never multiply a purchase line. Lines are joined to their order first and then,
-under one partitioning by product, to category and price; adaptive execution
-splits the partition of a hot product. Each ``*_SQL`` constant states the same
+never multiply a purchase line. Lines are joined to their order first and then to
+one row per product with its category and price history, in which the day is looked
+up. Lines without an id are dealt over all partitions, and adaptive execution splits
+the partition of a hot product. Each ``*_SQL`` constant states the same
 result in DuckDB SQL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import plain_id, sql_plain_id, sql_whole, whole_number
@@ -101,6 +102,28 @@ PRICE_PERIODS_SQL = f"WITH {_PERIODS_SQL} SELECT * FROM periods"
 
 # --- priced purchase lines ---------------------------------------------------------
 
+#: Powers of two that add up to more days than the calendar has.
+_STEPS = [2**n for n in range(21, -1, -1)]
+
+
+def price_on(history: str, day: Column) -> Column:
+    """The price valid on ``day``: NULL before the first one.
+
+    ``history`` names an array of (valid_from, unit_price) in order of time, which
+    a binary search goes through.
+    """
+    def further(before: Column, step: Column) -> Column:
+        return F.when(F.get(history, before + step - 1)["valid_from"] <= day, before + step).otherwise(before)
+
+    begun = F.aggregate(F.lit(_STEPS), F.lit(0), further)
+    return F.get(history, begun - 1)["unit_price"]
+
+
+def _spread(key: str, by: str) -> Column:
+    """``key``, or a number below zero, which no id is, where it is NULL: such lines match nothing and needn't meet."""
+    return F.coalesce(key, -1 - F.pmod(F.xxhash64(by), F.lit(4096)))
+
+
 def price_lines(purchases: DataFrame, products: DataFrame, log: DataFrame, prices: DataFrame) -> DataFrame:
     """Every purchase line as given (``line``) with its typed values; what can't be found is NULL.
 
@@ -122,6 +145,7 @@ def price_lines(purchases: DataFrame, products: DataFrame, log: DataFrame, price
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.max_by("ordered_ts", arrival).alias("ordered_at"))
+        .withColumnRenamed("order_id", "timed_order")
     )
     categories = (
         products.select(plain_id("product_id").alias("product_id"), plain_id("category_id").alias("category_id"))
@@ -129,17 +153,16 @@ def price_lines(purchases: DataFrame, products: DataFrame, log: DataFrame, price
         .groupBy("product_id")
         .agg(F.min("category_id").alias("category_id"))
     )
-    timed = lines.join(times, "order_id", "left").alias("l")
-    periods = price_periods(prices).alias("p")
-    day = F.col("l.ordered_at").cast("date")
-    in_period = (
-        (F.col("l.product_id") == F.col("p.product_id"))
-        & (day >= F.col("p.valid_from"))
-        & (F.col("p.valid_to").isNull() | (day < F.col("p.valid_to")))
+    histories = price_periods(prices).groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "unit_price"))).alias("history")
+    )
+    known = categories.join(histories, "product_id", "full").withColumnRenamed("product_id", "known_product")
+    timed = lines.join(times, _spread("order_id", "line") == F.col("timed_order"), "left")
+    priced = timed.join(known, _spread("product_id", "line") == F.col("known_product"), "left").withColumn(
+        "unit_price", price_on("history", F.col("ordered_at").cast("date"))
     )
-    priced = timed.join(periods, in_period, "left").select("l.*", "p.unit_price")
     revenue = (F.col("units") * F.col("unit_price")).cast("decimal(20,2)")
-    return priced.join(categories, "product_id", "left").withColumn("revenue", revenue).select("line", *MART_COLUMNS)
+    return priced.withColumn("revenue", revenue).select("line", *MART_COLUMNS)
 
 
 def sales_lines(priced: DataFrame) -> DataFrame:

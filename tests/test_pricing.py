@@ -1,7 +1,10 @@
 """Price periods and priced purchase lines on small made-up feeds."""
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from basketry.plans import pricing
 
 
@@ -65,6 +68,16 @@ def test_lines_are_priced_on_the_last_logged_day_or_set_aside(spark):
     ], key=str)
 
 
+@pytest.mark.parametrize("periods", [0, 1, 2, 3, 7, 8, 40])
+def test_price_of_a_day_is_that_of_the_latest_start(spark, periods):
+    starts = [date(2026, 1, 1) + timedelta(days=3 * i) for i in range(periods)]
+    history = [(day, i) for i, day in enumerate(starts)]
+    days = [date(2025, 12, 30) + timedelta(days=i) for i in range(130)] + [None]
+    rows = spark.createDataFrame([(day, history) for day in days], "day date, history array<struct<valid_from: date, unit_price: int>>")
+    got = {r.day: r.price for r in rows.select("day", pricing.price_on("history", F.col("day")).alias("price")).collect()}
+    assert got == {day: max((i for i, start in enumerate(starts) if day and start <= day), default=None) for day in days}
+
+
 def test_empty_feeds_give_empty_results(spark):
     lines = priced(spark, [])
     assert pricing.sales_lines(lines).count() == pricing.order_values(lines).count() == 0
