@@ -4,7 +4,9 @@ A passage is found by its windows of a fixed number of words. Sending each windo
 on its own would multiply the corpus by the window's length. Instead, consecutive
 windows that share a minimiser, the least hash among their short word groups,
 travel together as one string to the minimiser's bucket. Equal windows have equal
-minimisers, so each bucket can sort its windows and know every occurrence.
+minimisers, so each bucket can sort its windows and know every occurrence. Where
+a common phrase would fill a bucket, its windows travel one by one instead, each to
+the bucket of its own hash.
 
 Documents are worked on in blocks. A block sends each distinct string once, with
 the first and last of its documents, however many copies it holds, and gets back
@@ -32,6 +34,10 @@ GROUP = 4
 #: Text of a block, and of the documents worked on at once within it.
 BLOCK_BYTES = 8 << 20
 CHUNK_BYTES = 2 << 20
+#: Text that a bucket may receive before its windows are dealt anew, several times what it gets on average.
+BUCKET_BYTES = 64 << 20
+#: Strings remembered at once while buckets are measured.
+REMEMBERED = 50_000
 #: A null id counts as later than every other.
 LAST = 2**63 - 1
 
@@ -55,8 +61,11 @@ def least_of(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def runs_of(texts: list[bytes], buckets: int, window: int = WINDOW) -> Iterator[Run]:
-    """The runs of windows of texts whose words have single spaces between them."""
+def runs_of(texts: list[bytes], buckets: int, window: int = WINDOW, crowded: tuple[int, ...] = ()) -> Iterator[Run]:
+    """The runs of windows of texts whose words have single spaces between them.
+
+    Windows that belong to a ``crowded`` bucket go by the hash of all their words.
+    """
     start = 0
     while start < len(texts):
         stop, size = start, 0
@@ -74,6 +83,9 @@ def runs_of(texts: list[bytes], buckets: int, window: int = WINDOW) -> Iterator[
         n = len(words.starts)
         at = np.arange(n - group + 1)
         least = least_of(words.hashes(at, at + group - 1), window - group + 1)
+        if crowded:
+            moved = np.flatnonzero(np.isin(least % np.uint64(buckets), np.array(crowded, np.uint64)))
+            least[moved] = words.hashes(moved, moved + window - 1)
         # Windows that reach into the next document don't count.
         document = np.repeat(np.arange(len(rows)), counts)
         real = document[: n - window + 1] == document[window - 1 :]
@@ -121,7 +133,30 @@ def window_groups(hashes: np.ndarray, texts: list[bytes], which: np.ndarray, sta
     return order, np.flatnonzero(~same)
 
 
-def earlier_windows(docs: DataFrame, buckets: int, window: int = WINDOW) -> DataFrame:
+def crowded_buckets(docs: DataFrame, buckets: int, window: int = WINDOW) -> tuple[int, ...]:
+    """The buckets that would receive more than ``BUCKET_BYTES`` of text.
+
+    There is at most one for so much text sent, so the list stays small. Copies
+    that stand close to each other count once, as they do when blocks send them.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[bytes] = set()
+        for batch in batches:
+            held: dict[int, int] = defaultdict(int)
+            for run in runs_of([spaced_words(t) for t in batch.column("text").to_pylist()], buckets, window):
+                if run.text not in known:
+                    if len(known) == REMEMBERED:
+                        known.clear()
+                    known.add(run.text)
+                    held[run.bucket] += len(run.text)
+            yield pa.RecordBatch.from_arrays([pa.array(list(held.keys()), pa.int64()), pa.array(list(held.values()), pa.int64())], names=["bucket", "bytes"])
+
+    sizes = docs.select("text").mapInArrow(measure, "bucket long, bytes long").groupBy("bucket").agg(F.sum("bytes").alias("bytes"))
+    return tuple(sorted(row.bucket for row in sizes.filter(F.col("bytes") > BUCKET_BYTES).collect()))
+
+
+def earlier_windows(docs: DataFrame, buckets: int, window: int = WINDOW, crowded: tuple[int, ...] = ()) -> DataFrame:
     """For each block, which windows of its strings an earlier document has, and which one first.
 
     ``docs`` has block, id and text.
@@ -131,7 +166,7 @@ def earlier_windows(docs: DataFrame, buckets: int, window: int = WINDOW) -> Data
         number = block.column("block")[0].as_py()
         _, ids, texts = _sorted_block(block.select(["id", "text"]))
         strings: dict[int, dict[bytes, list[int]]] = defaultdict(dict)
-        for run in runs_of(texts, buckets, window):
+        for run in runs_of(texts, buckets, window, crowded):
             known = strings[run.bucket].setdefault(run.text, [ids[run.row], 0])
             known[1] = ids[run.row]
         shrink = zstandard.ZstdCompressor(level=1).compress
@@ -189,6 +224,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", win
     buckets = 2 * blocks
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     rows = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block"), "id", "text")
+    crowded = crowded_buckets(rows, buckets, window)
     schema = f"{id} long, n_words long, n_removed long, kept string"
 
     def cut(block: pa.Table, earlier: pa.Table) -> pa.Table:
@@ -201,7 +237,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", win
                 of_bucket[string].append((offset, first))
         numbers: dict[int, dict[bytes, int]] = defaultdict(dict)
         covered: dict[int, list[int]] = defaultdict(list)
-        for run in runs_of(texts, buckets, window):
+        for run in runs_of(texts, buckets, window, crowded):
             known = numbers[run.bucket]
             string = known.setdefault(run.text, len(known))
             if run.bucket in hits and string in hits[run.bucket]:
@@ -223,7 +259,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", win
         values = [pa.array([None if i == LAST else i for i in ids], pa.int64()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
         return pa.table(values, names=[id, "n_words", "n_removed", "kept"])
 
-    earlier = earlier_windows(rows, buckets, window)
+    earlier = earlier_windows(rows, buckets, window, crowded)
     return rows.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(cut, schema)
 
 
