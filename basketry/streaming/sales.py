@@ -5,7 +5,8 @@ store, so totals survive restarts from the checkpoint and count every line
 exactly once; a hot product is totalled within each task before it is shuffled.
 After every trigger the totals are joined to the product table on the exact
 product id text; repeated product rows multiply, as in the batch reports. The small
-result (one row per category) is rewritten after every trigger.
+result (one row per category) is rewritten after every trigger. As each trigger goes
+through the totals of all products, it takes up to ``FILES_PER_TRIGGER`` waiting files.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.functions.numbers import whole_number
 
 PURCHASE_SCHEMA = "order_id string, customer_id string, product_id string, qty string"
+FILES_PER_TRIGGER = 100
 
 
 def product_totals(purchases: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def start_category_totals(
     products: DataFrame,
     result: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
