@@ -15,11 +15,17 @@ stopped and restarted at any time without losing or doubling a line:
 * :func:`start_hourly_counts_with_watermark` does the same per event-time hour
   but lets Spark drop lines arriving later than the watermark allows, so state
   stays bounded; an hour is emitted once the watermark passes its end.
+
+A trigger takes up to ``FILES_PER_TRIGGER`` waiting files at once, so a backlog of
+many small files costs few triggers. Only with a watermark the files go one by one,
+since it moves between triggers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +37,27 @@ from basketry.sinks.publish import Published, publish
 from basketry.sources.text import mark_file_headers
 
 LINE_SCHEMA = "source_file string, line_no bigint, value string"
+FILES_PER_TRIGGER = 100
+#: Counts per hour are few rows, but every part of the state is opened and saved in each trigger.
+STATE_PARTITIONS = 4
 
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """New streams started within keep their state in ``STATE_PARTITIONS`` parts; the session's setting comes back after."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch-{batch_id:012d}"
 
@@ -47,7 +68,7 @@ def start_log_ingestion(
     landing: str,
     checkpoint: str,
     quarantine: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -126,7 +147,7 @@ def start_hourly_counts(
     source: str,
     result: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -141,7 +162,8 @@ def start_hourly_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_overwrite_each_batch(result))
     )
-    return _trigger(writer, available_now, interval).start()
+    with _few_state_partitions(spark):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_hourly_counts_with_watermark(
@@ -172,7 +194,8 @@ def start_hourly_counts_with_watermark(
     ).agg(F.count(F.lit(1)).alias("lines"))
     out = counts.select("order_day", "hour", "lines")
     writer = out.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start(result)
+    with _few_state_partitions(spark):
+        return _trigger(writer, available_now, interval).start(result)
 
 
 def _statements():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.plans import ingest, orderlog, segments
 from basketry.streaming import orderlog as log_stream
+from basketry.streaming import sales as sales_stream
 
 
 def test_recommendations_recover_held_out_purchases(spark):
@@ -123,3 +124,53 @@ def test_watermark_drops_lines_later_than_allowed(spark, scratch):
     assert ("2026-03-01", 7) not in got
     assert got[("2026-03-01", 11)] == 1
     assert got[("2026-03-01", 8)] == 1 and got[("2026-03-01", 9)] == 1 and got[("2026-03-01", 12)] == 1
+
+
+def _waiting_logs(spark, folder):
+    # Made-up till log files, all there before the stream starts.
+    for i in range(3):
+        rows = [(f"f{i}.txt", 1, "order_id#####ordered_at#####till"), (f"f{i}.txt", 2, f"{i}#####0{i + 1}/03/2026 08:10#####1")]
+        spark.createDataFrame(rows, "source_file string, line_no bigint, value string").coalesce(1).write.parquet(
+            os.path.join(folder, f"{i:03d}"))
+    return os.path.join(folder, "*")
+
+
+def test_waiting_files_are_counted_in_one_trigger(spark, scratch):
+    source = _waiting_logs(spark, os.path.join(scratch, "incoming"))
+    query = log_stream.start_hourly_counts(spark, source, os.path.join(scratch, "result"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [6]
+    assert spark.read.parquet(os.path.join(scratch, "result")).count() == 3
+
+
+def test_hourly_state_has_few_parts_and_the_session_keeps_its_setting(spark, scratch):
+    source = _waiting_logs(spark, os.path.join(scratch, "incoming"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = log_stream.start_hourly_counts_with_watermark(
+        spark, source, os.path.join(scratch, "result"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    parts = [p for p in os.listdir(os.path.join(scratch, "ckpt", "state", "0")) if p.isdigit()]
+    assert len(parts) == log_stream.STATE_PARTITIONS < int(before)
+    # The watermark moves from file to file.
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [2, 2, 2]
+
+
+def test_waiting_logs_and_sales_land_in_one_trigger(spark, scratch):
+    # Made-up raw logs and purchase lines.
+    for i in range(3):
+        os.makedirs(os.path.join(scratch, "raw", str(i)))
+        with open(os.path.join(scratch, "raw", str(i), "part.txt"), "w") as f:
+            f.write(f"order_id#####ordered_at#####till\n{i}#####01/03/2026 9:05#####1\n")
+        spark.createDataFrame([(str(i), "c", "p", "2")], sales_stream.PURCHASE_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(scratch, "sales", str(i)))
+    landing = os.path.join(scratch, "landing")
+    log_stream.start_log_ingestion(spark, os.path.join(scratch, "raw", "*"), landing, os.path.join(scratch, "c1")).awaitTermination()
+    assert len(os.listdir(landing)) == 1
+    assert sorted(r["order_id"] for r in log_stream.read_landed_orders(spark, landing).collect()) == ["0", "1", "2"]
+    products = spark.createDataFrame([("p", "x")], "product_id string, category_id string")
+    query = sales_stream.start_category_totals(
+        spark, os.path.join(scratch, "sales", "*"), products, os.path.join(scratch, "totals"), os.path.join(scratch, "c2"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "totals")).collect()] == [("x", 3, 6)]
