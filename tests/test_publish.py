@@ -138,3 +138,21 @@ def test_line_ends_and_null_like_texts_survive_in_every_place(spark, scratch):
     pub.publish(spark, df, "line_ends", os.path.join(scratch, "line ends"), "2026-07-01")
     got = [(r["k"], r["v"]) for r in spark.table("line_ends").collect()]
     assert sorted(got, key=repr) == sorted([(t, t) for t in texts], key=repr)
+
+
+@pytest.mark.parametrize("fmt", pub.FORMATS)
+def test_rows_of_one_date_are_not_written_by_partition(spark, scratch, monkeypatch, fmt):
+    # Spark sorts rows by the partition column in each task before it writes them so.
+    write, sorted_rows = pub.write_partitioned, []
+
+    def counting(rows, *args):
+        sorted_rows.append(rows.count())
+        write(rows, *args)
+
+    monkeypatch.setattr(pub, "write_partitioned", counting)
+    done = pub.publish(spark, spark.range(50).selectExpr("cast(id as string) AS a"), "unsorted", os.path.join(scratch, "t"),
+                       "2026-07-01", fmt=fmt)
+    assert sum(sorted_rows) == 0
+    assert done.rows == 50
+    assert {str(r["load_date"]) for r in spark.table("unsorted").collect()} == {"2026-07-01"}
+    assert spark.table("unsorted").count() == 50
