@@ -119,9 +119,18 @@ def price_on(history: str, day: Column) -> Column:
     return F.get(history, begun - 1)["unit_price"]
 
 
-def _spread(key: str, by: str) -> Column:
+def _spread(key: str) -> Column:
     """``key``, or a number below zero, which no id is, where it is NULL: such lines match nothing and needn't meet."""
-    return F.coalesce(key, -1 - F.pmod(F.xxhash64(by), F.lit(4096)))
+    return F.coalesce(key, -1 - F.col("lot"))
+
+
+#: The typed value of each purchase column.
+_TYPED = {"order_id": "order_id", "customer_id": "customer_id", "product_id": "product_id", "qty": "units"}
+
+
+def _spelled(columns: list[str]) -> Column:
+    """The purchase line that the typed values spell."""
+    return F.struct(*(F.col(_TYPED[c]).cast("string").alias(c) for c in columns))
 
 
 def price_lines(purchases: DataFrame, products: DataFrame, log: DataFrame, prices: DataFrame) -> DataFrame:
@@ -138,6 +147,12 @@ def price_lines(purchases: DataFrame, products: DataFrame, log: DataFrame, price
         plain_id("product_id").alias("product_id"),
         whole_number("qty").alias("units"),
     )
+    lacking = F.col("order_id").isNull() | F.col("product_id").isNull()
+    lines = lines.withColumn("lot", F.when(lacking, F.pmod(F.xxhash64("line"), F.lit(4096))))
+    # Most lines are what their typed values spell; only the text of others goes through the joins.
+    rebuilt = all(c in _TYPED and kind == "string" for c, kind in purchases.dtypes)
+    if rebuilt:
+        lines = lines.withColumn("line", F.when(~F.col("line").eqNullSafe(_spelled(purchases.columns)), F.col("line")))
     arrival = F.struct("source_file", "line_no")
     times = (
         log_rows(log)
@@ -157,12 +172,13 @@ def price_lines(purchases: DataFrame, products: DataFrame, log: DataFrame, price
         F.sort_array(F.collect_list(F.struct("valid_from", "unit_price"))).alias("history")
     )
     known = categories.join(histories, "product_id", "full").withColumnRenamed("product_id", "known_product")
-    timed = lines.join(times, _spread("order_id", "line") == F.col("timed_order"), "left")
-    priced = timed.join(known, _spread("product_id", "line") == F.col("known_product"), "left").withColumn(
+    timed = lines.join(times, _spread("order_id") == F.col("timed_order"), "left")
+    priced = timed.join(known, _spread("product_id") == F.col("known_product"), "left").withColumn(
         "unit_price", price_on("history", F.col("ordered_at").cast("date"))
     )
     revenue = (F.col("units") * F.col("unit_price")).cast("decimal(20,2)")
-    return priced.withColumn("revenue", revenue).select("line", *MART_COLUMNS)
+    line = F.coalesce("line", _spelled(purchases.columns)) if rebuilt else F.col("line")
+    return priced.withColumn("revenue", revenue).withColumn("line", line).select("line", *MART_COLUMNS)
 
 
 def sales_lines(priced: DataFrame) -> DataFrame:

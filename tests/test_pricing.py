@@ -68,6 +68,21 @@ def test_lines_are_priced_on_the_last_logged_day_or_set_aside(spark):
     ], key=str)
 
 
+def test_lines_come_back_as_given_whether_their_values_spell_them_or_not(spark):
+    # Made-up lines without an order in the log, so that all are set aside.
+    given = [("7", "8", "5", "1"), ("07", "8", "5", "1"), ("7", " 8", "x", "1.5"), ("7", None, "5", None), (None,) * 4, ("7", "", "5", "+1")]
+    purchases = spark.createDataFrame(given, "order_id string, customer_id string, product_id string, qty string")
+    lines = pricing.price_lines(
+        purchases,
+        spark.createDataFrame([], "product_id string, category_id string"),
+        spark.createDataFrame([], "source_file string, line_no bigint, value string"),
+        spark.createDataFrame([], "product_id string, valid_from string, unit_price string"),
+    )
+    assert sorted(map(tuple, lines.select("line.*").collect()), key=str) == sorted(given, key=str)
+    # The text of a line isn't needed for revenue, so no join carries it.
+    assert "AS line#" not in pricing.order_values(lines)._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("periods", [0, 1, 2, 3, 7, 8, 40])
 def test_price_of_a_day_is_that_of_the_latest_start(spark, periods):
     starts = [date(2026, 1, 1) + timedelta(days=3 * i) for i in range(periods)]
