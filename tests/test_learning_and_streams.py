@@ -61,6 +61,18 @@ def test_lists_without_companions_go_on_with_best_sellers(spark):
     assert lists == {c: list(enumerate(ps, 1)) for c, ps in want.items()}
 
 
+def test_companions_add_up_also_for_customers_with_many_products(spark, monkeypatch):
+    # Made-up rules: "a" and "b" both lead to "x", "a" also to "b", which the customer has.
+    bought = spark.createDataFrame([("c", "a"), ("c", "b"), ("d", "b")], "customer_id string, product_id string")
+    rules = spark.createDataFrame([("a", "x", 0.5), ("b", "x", 0.25), ("a", "b", 1.0), ("b", "y", 0.5)],
+                                  "antecedent string, consequent string, confidence double")
+    want = [("c", "x", 0.75, 1), ("c", "y", 0.5, 2), ("d", "x", 0.25, 2), ("d", "y", 0.5, 1)]
+    for many in (1, 10_000):
+        monkeypatch.setattr(segments, "MANY_PRODUCTS", many)
+        best = segments._best_companions(bought, rules, 2).select("customer_id", "product_id", "score", "rank")
+        assert sorted(map(tuple, best.collect())) == want
+
+
 def test_segments_score_every_customer(spark):
     # Made-up purchases and till lines for three customers.
     purchases = spark.createDataFrame(
