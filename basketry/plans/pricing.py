@@ -140,15 +140,17 @@ def price_lines(purchases: DataFrame, products: DataFrame, log: DataFrame, price
     least one that the catalogue names for the product, and the price the one
     valid on the day of the order.
     """
+    given = [F.col(f"`{c}`") for c in purchases.columns]
     lines = purchases.select(
-        F.struct(*(F.col(f"`{c}`") for c in purchases.columns)).alias("line"),
+        F.struct(*given).alias("line"),
+        F.pmod(F.xxhash64(*given), F.lit(4096)).alias("lot"),
         plain_id("order_id").alias("order_id"),
         plain_id("customer_id").alias("customer_id"),
         plain_id("product_id").alias("product_id"),
         whole_number("qty").alias("units"),
     )
     lacking = F.col("order_id").isNull() | F.col("product_id").isNull()
-    lines = lines.withColumn("lot", F.when(lacking, F.pmod(F.xxhash64("line"), F.lit(4096))))
+    lines = lines.withColumn("lot", F.when(lacking, F.col("lot")))
     # Most lines are what their typed values spell; only the text of others goes through the joins.
     rebuilt = all(c in _TYPED and kind == "string" for c, kind in purchases.dtypes)
     if rebuilt:
@@ -186,6 +188,11 @@ def sales_lines(priced: DataFrame) -> DataFrame:
     return priced.where(_unusable().isNull()).select(*MART_COLUMNS)
 
 
+def text_where_needed(priced: DataFrame) -> DataFrame:
+    """The same lines, without the text (``line``) of those that :func:`sales_lines` takes."""
+    return priced.withColumn("line", F.when(_unusable().isNotNull(), F.col("line")))
+
+
 def unusable_lines(priced: DataFrame) -> DataFrame:
     """All other lines, unchanged, with the first thing they lack as the reason."""
     return priced.withColumn("reason", _unusable()).where(F.col("reason").isNotNull()).select("line.*", "reason")

@@ -61,6 +61,8 @@ def test_lines_are_priced_on_the_last_logged_day_or_set_aside(spark):
         (1, 9, 5, at, 1, 2, price, Decimal("6.00")), (1, 9, 5, at, 1, 2, price, Decimal("6.00")),
         (1, None, 5, at, 1, -1, price, Decimal("-3.00")),
     ], key=str)
+    lines = pricing.text_where_needed(lines)
+    assert lines.where("line IS NOT NULL").count() == len(bad)
     reasons = ["no_order", "no_product", "no_time", "no_time", "no_units", "no_price"]
     assert {tuple(r) for r in pricing.unusable_lines(lines).collect()} == {(*b, r) for b, r in zip(bad, reasons)}
     assert sorted(map(tuple, pricing.order_values(lines).collect()), key=str) == sorted([
