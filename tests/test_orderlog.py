@@ -57,3 +57,11 @@ def test_orders_from_raw_lines(spark, lines):
     assert orders.columns == ["order_id", "order_day", "order_time", "till", "manager_id"]
     assert orders.count() == 5 and quarantined.count() == 2
     assert orders.where("manager_id = 1").count() == 5
+
+
+def test_reconciling_groups_all_ids_once(spark, lines):
+    # Made-up purchases: ids on both sides, repeated ones and NULL.
+    bought = spark.createDataFrame([("1",), ("1",), ("2",), ("04",), ("04",), (None,)], "order_id string")
+    sides = orderlog.reconcile_orders(bought, lines)
+    assert sorted(map(tuple, sides.collect())) == [("04", "purchases_only"), ("4", "log_only"), ("5", "log_only")]
+    assert "Join" not in sides._jdf.queryExecution().executedPlan().toString()
