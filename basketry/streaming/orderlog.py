@@ -166,6 +166,11 @@ def start_hourly_counts(
         return _trigger(writer, available_now, interval).start()
 
 
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """The same lines over all cores, since one task reads a log file."""
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+
+
 def start_hourly_counts_with_watermark(
     spark: SparkSession,
     source: str,
@@ -183,7 +188,7 @@ def start_hourly_counts_with_watermark(
     the end of that hour.
     """
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    rows = _log_rows(lines)
+    rows = _log_rows(_dealt_out(lines))
     # Watermarks need a zoned timestamp; the wall-clock time is taken as UTC so
     # that hours stay whole and unshifted whatever the session zone.
     p = tilltime.stamp_parts("ordered_at")

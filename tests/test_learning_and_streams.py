@@ -168,6 +168,18 @@ def test_hourly_state_has_few_parts_and_the_session_keeps_its_setting(spark, scr
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [2, 2, 2]
 
 
+def test_lines_of_one_log_file_are_dealt_over_all_cores(spark, scratch, monkeypatch):
+    dealt, counted = log_stream._dealt_out, []
+    monkeypatch.setattr(log_stream, "_dealt_out", lambda lines: counted.append(lines) or dealt(lines))
+    source = _waiting_logs(spark, os.path.join(scratch, "incoming"))
+    log_stream.start_hourly_counts_with_watermark(
+        spark, source, os.path.join(scratch, "result"), os.path.join(scratch, "ckpt")).awaitTermination()
+    assert len(counted) == 1
+    one_file = spark.range(1000).coalesce(1)
+    assert dealt(one_file).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert dealt(one_file).count() == 1000
+
+
 def test_waiting_logs_and_sales_land_in_one_trigger(spark, scratch):
     # Made-up raw logs and purchase lines.
     for i in range(3):
