@@ -283,13 +283,17 @@ FROM ({_CATEGORY_UNITS_SQL})
 
 
 def top_customers_per_category(purchases: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
-    """Within each product category, the ``k`` customers with the most units, with their position."""
-    per_pair = (
+    """Within each product category, the ``k`` customers with the most units, with their position.
+
+    Lines are dealt out by product and customer before they are added up. Most pairs come
+    once, so a sum where the lines are read would hold nearly every line of a file in one task.
+    """
+    lines = (
         purchases.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("product_id", "customer_id")
-        .agg(F.sum(whole_number("qty")).alias("units"))
+        .select("product_id", "customer_id", whole_number("qty").alias("units"))
+        .repartition("product_id", "customer_id")
     )
-    joined = per_pair.join(products.select("product_id", "category_id"), "product_id").where(
+    joined = lines.join(products.select("product_id", "category_id"), "product_id").where(
         F.col("category_id").isNotNull()
     )
     groups = joined.groupBy("category_id", "customer_id").agg(F.sum("units").alias("units"))
