@@ -185,8 +185,13 @@ FROM p WHERE NOT COALESCE(c_ok, false) OR NOT COALESCE(p_ok, false)
 
 
 def dedupe_purchase_lines(purchases: DataFrame) -> DataFrame:
-    """One row per distinct purchase line (NULL equal to NULL) with how many copies arrived."""
-    return purchases.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct purchase line (NULL equal to NULL) with how many copies arrived.
+
+    Few lines are copies, so counting them where they are read would only hold nearly
+    every line of a file in one task. They are dealt out first and counted there.
+    """
+    dealt = purchases.select(*PURCHASE_COLUMNS).repartition(*PURCHASE_COLUMNS)
+    return dealt.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 DEDUPE_PURCHASE_LINES_SQL = """

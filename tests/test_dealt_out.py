@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from basketry.plans import sales
+from basketry.plans import quality, sales
 
 
 def grouped_where_read(df) -> bool:
@@ -19,6 +19,12 @@ def lines(spark):
     return spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, qty string")
 
 
+def test_repeated_lines_are_counted_after_dealing_out(lines):
+    counted = quality.dedupe_purchase_lines(lines)
+    assert not grouped_where_read(counted)
+    assert sorted((r.order_id, r.qty or "", r.copies) for r in counted.collect()) == [("1", "2", 2), ("1", "x", 1), ("2", "", 2), ("2", "3", 1)]
+
+
 def test_units_of_customers_are_added_up_after_dealing_out(spark, lines):
     # Product p is listed twice in one category, so its lines count twice there.
     products = spark.createDataFrame([("p", "A"), ("p", "A"), ("p", "B"), ("p", None)], "product_id string, category_id string")
