@@ -227,13 +227,14 @@ def compare_multisets(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
     One row: input_rows, read_rows, missing (expected rows not in actual,
     counting repeats) and extra (actual rows not expected). One shuffle: both
-    sides are tagged, unioned and grouped on every column.
+    sides are tagged, unioned and dealt out by every column before they are grouped,
+    so that no task holds all rows of the files it reads.
     """
     cols = expected.columns
     tagged = expected.select(*cols, F.lit(1).alias("_e"), F.lit(0).alias("_a")).unionByName(
         actual.select(*cols, F.lit(0).alias("_e"), F.lit(1).alias("_a"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+    per_row = tagged.repartition(*cols).groupBy(*cols).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
     return per_row.agg(
         F.sum("_e").cast("bigint").alias("input_rows"),
         F.sum("_a").cast("bigint").alias("read_rows"),

@@ -25,6 +25,12 @@ def test_repeated_lines_are_counted_after_dealing_out(lines):
     assert sorted((r.order_id, r.qty or "", r.copies) for r in counted.collect()) == [("1", "2", 2), ("1", "x", 1), ("2", "", 2), ("2", "3", 1)]
 
 
+def test_tables_are_compared_after_dealing_out(lines):
+    compared = quality.compare_multisets(lines, lines.dropDuplicates())
+    assert not grouped_where_read(quality.compare_multisets(lines, lines))
+    assert compared.first().asDict() == {"input_rows": 6, "read_rows": 4, "missing": 2, "extra": 0}
+
+
 def test_units_of_customers_are_added_up_after_dealing_out(spark, lines):
     # Product p is listed twice in one category, so its lines count twice there.
     products = spark.createDataFrame([("p", "A"), ("p", "A"), ("p", "B"), ("p", None)], "product_id string, category_id string")
