@@ -16,9 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions import tilllog, tilltime
 from basketry.functions.numbers import decimal_number
 from basketry.operators.lookups import looked_up
-from basketry.plans.orderlog import LATEST_SQL, latest_lines, log_rows
+from basketry.plans.orderlog import LATEST_SQL, split_lines
 from basketry.session import stored
 from basketry.sinks.publish import PARTITION_COLUMN, recover_partitions, register_external_table, set_labels, write_partitioned
 from basketry.sources.catalog import quote_identifier, table_labels
@@ -49,17 +50,35 @@ FROM purchase_lines
 """
 
 
+def old_orders(log_lines: DataFrame, cutoff: dt.date | str) -> DataFrame:
+    """The ``order_id`` of orders whose latest log line is dated before ``cutoff``; only those lines' stamps are parsed."""
+    rows = split_lines(log_lines).where(~tilllog.short_line()).withColumn("order_id", tilllog.order_key("order_id"))
+    arrival = F.struct("source_file", "line_no")
+    latest = rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max_by("ordered_at", arrival).alias("ordered_at"))
+    return latest.where(tilltime.parse_stamp("ordered_at") < F.lit(str(cutoff)).cast("timestamp_ntz")).select("order_id")
+
+
 def active_people(purchases: DataFrame, log_lines: DataFrame, cutoff: dt.date | str) -> DataFrame:
     """The people with a purchase line of an order on or after ``cutoff``, or of one without a known day."""
-    days = latest_lines(log_rows(log_lines)).select("order_id", "order_day")
-    orders = purchases.where(F.col("customer_id").isNotNull()).select(person("customer_id").alias("person"), "order_id").distinct()
-    dated = looked_up(orders, days, ["order_id"])
-    return dated.where(F.col("order_day").isNull() | (F.col("order_day") >= str(cutoff))).select("person").distinct()
+    bought = purchases.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id")
+    orders = bought.where(F.col("order_id").isNotNull()).distinct()
+    recent = orders.join(old_orders(log_lines, cutoff), "order_id", "left_anti")
+    # Lines without an order match none; in the join they would all meet in one task.
+    ids = recent.select("customer_id").unionByName(bought.where(F.col("order_id").isNull()).select("customer_id"))
+    return ids.distinct().select(person("customer_id").alias("person")).distinct()
+
+
+def active_ids(purchases: DataFrame, active: DataFrame) -> DataFrame:
+    """Each ``customer_id`` text of the purchase lines that names a person in ``active``."""
+    ids = purchases.select("customer_id").distinct().withColumn("person", person("customer_id"))
+    # Null-safe, though no person is null: a plain equality would have Spark check every line's person for null first.
+    return ids.join(active, ids["person"].eqNullSafe(active["person"]), "left_semi").select("customer_id")
 
 
 def without_ids(purchases: DataFrame, active: DataFrame) -> DataFrame:
     """Every purchase line, without the customer id where the person isn't ``active``."""
-    known = looked_up(purchases.withColumn("person", person("customer_id")), active.withColumn("stays", F.lit(True)), ["person"])
+    stays = active_ids(purchases, active).withColumn("stays", F.lit(True))
+    known = looked_up(purchases, stays, ["customer_id"], spread_by=["order_id"])
     return known.withColumn("customer_id", F.when(F.col("stays"), F.col("customer_id"))).select(*purchases.columns)
 
 
@@ -70,8 +89,9 @@ def only_active(shoppers: DataFrame, active: DataFrame) -> DataFrame:
 
 def totals(purchases: DataFrame) -> list:
     """Lines and units of each load date; units in thousandths, so that they add up alike in every order."""
-    units = F.sum(F.round(decimal_number("qty") * 1000).try_cast("decimal(38,0)"))
-    return sorted(purchases.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)), units).collect())
+    alike = purchases.groupBy(PARTITION_COLUMN, "qty").agg(F.count(F.lit(1)).alias("lines"))
+    units = F.sum(F.round(decimal_number("qty") * 1000).try_cast("decimal(38,0)") * F.col("lines"))
+    return sorted(alike.groupBy(PARTITION_COLUMN).agg(F.sum("lines"), units).collect())
 
 
 def location(spark: SparkSession, name: str) -> str:

@@ -36,5 +36,13 @@ def test_people_go_from_every_load_date_and_sales_stay(spark, scratch):
         assert old.purchases not in spark.table(names[0]).inputFiles()[0]
 
 
+def test_people_are_told_apart_once_for_each_id_text(spark):
+    lines = spark.createDataFrame([("1", "07", "p", "1"), ("2", "07", "p", "2"), ("2", None, "q", "3")], "order_id string, customer_id string, product_id string, qty string")
+    kept = erasure.without_ids(lines, spark.createDataFrame([("number 7",)], "person string"))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [step.strip(" :+-").split()[0] for step in plan if "regexp_extract" in step] == ["Aggregate"]
+    assert sorted((r.qty, r.order_id, r.customer_id) for r in kept.collect()) == [("1", "1", "07"), ("2", "2", "07"), ("3", "2", None)]
+
+
 def test_landed_sales_match_the_statement(spark, small_dir, duck):
     assert rows(jobs.erase_inactive_shoppers(spark, small_dir)) == duck_rows(duck, erasure.SALES_WITHOUT_INACTIVE_SQL)
