nightly_load_and_reports: total purchase lines once for six reports

Symptom: Each of the six saved reports parsed the published purchase lines again and summed them by customer or product.
Evidence: With 7.5 million purchase lines nightly_load_and_reports read 93,434,228 rows and shuffled 278 MB; six of its scans of purchase_lines fed the same two kinds of totals.
Fix: Units per customer and per product are summed once, in both readings of a quantity, and cached for the time in which the reports are published. The reports take them as an optional argument.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2456 -> 1585 s, shuffle 3.12 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 28.91 -> 16.75 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12554 -> 7672 s, shuffle 21.21 -> 14.38 GB, spill 0.00 -> 0.00 GB, read 190.03 -> 109.24 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2131 -> 1807 s, shuffle 3.33 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 16.05 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -167,18 +167,29 @@ def nightly_load_and_reports(
     purchases, shoppers = feeds["purchase_lines"], feeds["shoppers"]
     products, categories = feeds["catalog_products"], feeds["shop_categories"]
     t = {k: name(k) for k in FEED_TABLES}
+    # Each total serves both forms of the reports on its ids, so the lines are read once per id column.
+    per_customer = reports.units_per_id(purchases, "customer_id")
+    per_product = reports.units_per_id(purchases, "product_id")
     results = {
-        "top_customers": reports.top_customers(purchases, shoppers, day),
-        "top_customers_sql": reports.top_customers_sql(spark, t["purchase_lines"], t["shoppers"], day),
-        "least_sold_products": reports.least_sold_products(purchases, products, day),
+        "top_customers": reports.top_customers(purchases, shoppers, day, totals=per_customer),
+        "top_customers_sql": reports.top_customers_sql(
+            spark, t["purchase_lines"], t["shoppers"], day, totals=per_customer),
+        "least_sold_products": reports.least_sold_products(purchases, products, day, totals=per_product),
         "least_sold_products_sql": reports.least_sold_products_sql(
-            spark, t["purchase_lines"], t["catalog_products"], day),
-        "top_categories": reports.top_categories(purchases, products, categories, day),
+            spark, t["purchase_lines"], t["catalog_products"], day, totals=per_product),
+        "top_categories": reports.top_categories(purchases, products, categories, day, totals=per_product),
         "top_categories_sql": reports.top_categories_sql(
-            spark, t["purchase_lines"], t["catalog_products"], t["shop_categories"], day),
+            spark, t["purchase_lines"], t["catalog_products"], t["shop_categories"], day, totals=per_product),
     }
-    for report in SAVED_REPORTS:
-        published.append(publish(spark, results[report], name(report), path(report), day))
+    # Building a SQL statement on a frame makes Spark drop its cached rows, so caching starts only now.
+    per_customer.persist()
+    per_product.persist()
+    try:
+        for report in SAVED_REPORTS:
+            published.append(publish(spark, results[report], name(report), path(report), day))
+    finally:
+        per_customer.unpersist()
+        per_product.unpersist()
     # Computed for the run's log, not saved.
     reports.most_orders_customer(purchases, shoppers, day).collect()
     reports.most_orders_customer_sql(spark, t["purchase_lines"], t["shoppers"], day).collect()

@@ -19,6 +19,9 @@ raw id text *before* joining the dimension (map-side partial aggregation
 collapses a hot id to one row per task); joining the partial totals instead of
 the lines is exact because sums and distinct counts distribute over the join's
 row multiplication. Top-k plans as a bounded per-task heap.
+
+Callers of several reports can total the lines once with :func:`units_per_id`
+and pass the result as ``totals`` to each report that ranks the same ids.
 """
 
 from __future__ import annotations
@@ -40,8 +43,21 @@ from basketry.sinks.publish import stamp_load_date
 from basketry.sources.catalog import quote_identifier
 
 
-def _units_per_text(purchases: DataFrame, key: str) -> DataFrame:
+# How the SQL forms read a quantity.
+_NUM_QTY = sql_decimal("qty")
+
+
+def units_per_id(purchases: DataFrame, key: str) -> DataFrame:
+    """Units per raw id text, as both forms read them: whole numbers (``units``) and decimals (``qt``)."""
+    return purchases.groupBy(key).agg(
+        F.sum(whole_number("qty")).alias("units"), F.sum(F.expr(_NUM_QTY)).alias("qt")
+    )
+
+
+def _units_per_text(purchases: DataFrame, key: str, totals: DataFrame | None = None) -> DataFrame:
     """Whole-number units per raw id text (NULL ids dropped: they never join)."""
+    if totals is not None:
+        return totals.where(F.col(key).isNotNull()).select(key, "units")
     return (
         purchases.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -49,37 +65,45 @@ def _units_per_text(purchases: DataFrame, key: str) -> DataFrame:
     )
 
 
-def rank_customers(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+def rank_customers(purchases: DataFrame, shoppers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Units per (numeric customer id, name) over purchases joined to shoppers by id text."""
-    totals = _units_per_text(purchases, "customer_id")
-    joined = totals.join(shoppers.select("customer_id", "name"), "customer_id")
+    units = _units_per_text(purchases, "customer_id", totals)
+    joined = units.join(shoppers.select("customer_id", "name"), "customer_id")
     return joined.groupBy(whole_number64("customer_id").alias("customer_id"), "name").agg(
         F.sum("units").alias("quantity")
     )
 
 
 def top_customers(
-    purchases: DataFrame, shoppers: DataFrame, load_date: dt.date | str | None = None, k: int = 3
+    purchases: DataFrame,
+    shoppers: DataFrame,
+    load_date: dt.date | str | None = None,
+    k: int = 3,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` customers who bought the most units (DataFrame form).
 
     Columns: customer_id bigint, name, quantity bigint, load_date.
     """
     order = [largest_first("quantity"), ascending("customer_id"), ascending("name")]
-    top = top_rows(rank_customers(purchases, shoppers), order, k)
+    top = top_rows(rank_customers(purchases, shoppers, totals), order, k)
     return stamp_load_date(top, load_date)
 
 
 def least_sold_products(
-    purchases: DataFrame, products: DataFrame, load_date: dt.date | str | None = None, k: int = 5
+    purchases: DataFrame,
+    products: DataFrame,
+    load_date: dt.date | str | None = None,
+    k: int = 5,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` products with the fewest units sold, NULL totals first (DataFrame form).
 
     Products never bought do not appear: the join is inner.
     Columns: product_id bigint, name, quantity bigint, load_date.
     """
-    totals = _units_per_text(purchases, "product_id")
-    joined = totals.join(products.select("product_id", "name"), "product_id")
+    units = _units_per_text(purchases, "product_id", totals)
+    joined = units.join(products.select("product_id", "name"), "product_id")
     grouped = joined.groupBy(whole_number64("product_id").alias("product_id"), "name").agg(
         F.sum("units").alias("quantity")
     )
@@ -87,12 +111,14 @@ def least_sold_products(
     return stamp_load_date(top_rows(grouped, order, k), load_date)
 
 
-def category_units(purchases: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def category_units(
+    purchases: DataFrame, products: DataFrame, categories: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Units per (category id text, category name) over purchases, products and categories.
 
     The product's name is dropped and the category's kept.
     """
-    per_product = _units_per_text(purchases, "product_id")
+    per_product = _units_per_text(purchases, "product_id", totals)
     per_category = (
         per_product.join(products.select("product_id", "category_id"), "product_id")
         .where(F.col("category_id").isNotNull())
@@ -109,6 +135,7 @@ def top_categories(
     categories: DataFrame,
     load_date: dt.date | str | None = None,
     k: int = 3,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` categories with the most units sold (DataFrame form; the flagship report).
 
@@ -120,7 +147,7 @@ def top_categories(
         ascending("category_id"),
         ascending("name"),
     ]
-    top = top_rows(category_units(purchases, products, categories), order, k)
+    top = top_rows(category_units(purchases, products, categories, totals), order, k)
     return stamp_load_date(top, load_date)
 
 
@@ -149,48 +176,47 @@ def most_orders_customer(
     return stamp_load_date(top, load_date)
 
 
-# SQL forms. Table names are substituted as quoted identifiers.
+# SQL forms. Table names are substituted as quoted identifiers. Each ranks {totals}:
+# units per raw id text, by default summed from {purchases}.
 
-_NUM_QTY = sql_decimal("qty")
+_CUSTOMER_TOTALS = f"(SELECT customer_id, SUM({_NUM_QTY}) AS qt FROM {{purchases}} GROUP BY customer_id)"
+_PRODUCT_TOTALS = f"(SELECT product_id, SUM({_NUM_QTY}) AS qt FROM {{purchases}} GROUP BY product_id)"
 
-TOP_CUSTOMERS_SQL = f"""
-WITH totals AS (
-  SELECT customer_id, SUM({_NUM_QTY}) AS qt FROM {{purchases}} GROUP BY customer_id
-), ranked AS (
-  SELECT customer_id, qt FROM totals
+_TOP_CUSTOMERS = f"""
+WITH ranked AS (
+  SELECT customer_id, qt FROM {{totals}} AS totals
   ORDER BY qt DESC NULLS LAST, {sql_whole64('customer_id')} ASC NULLS LAST, customer_id ASC
   LIMIT {{k}}
 )
 SELECT r.customer_id, s.name, r.qt FROM ranked r JOIN {{shoppers}} s ON r.customer_id = s.customer_id
 """
+TOP_CUSTOMERS_SQL = _TOP_CUSTOMERS.replace("{totals}", _CUSTOMER_TOTALS)
 
-LEAST_SOLD_PRODUCTS_SQL = f"""
-WITH totals AS (
-  SELECT product_id, SUM({_NUM_QTY}) AS qt FROM {{purchases}} GROUP BY product_id
-), ranked AS (
-  SELECT product_id, qt FROM totals
+_LEAST_SOLD_PRODUCTS = f"""
+WITH ranked AS (
+  SELECT product_id, qt FROM {{totals}} AS totals
   ORDER BY qt ASC NULLS FIRST, {sql_whole64('product_id')} ASC NULLS LAST, product_id ASC
   LIMIT {{k}}
 )
 SELECT r.product_id, p.name, r.qt FROM ranked r JOIN {{products}} p ON r.product_id = p.product_id
 """
+LEAST_SOLD_PRODUCTS_SQL = _LEAST_SOLD_PRODUCTS.replace("{totals}", _PRODUCT_TOTALS)
 
 # Lines are totalled per product before the product join: the same sums, but
 # the join sees one row per product instead of one per purchase line.
-TOP_CATEGORIES_SQL = f"""
-WITH per_product AS (
-  SELECT product_id, SUM({_NUM_QTY}) AS qt FROM {{purchases}} WHERE product_id IS NOT NULL GROUP BY product_id
-), totals AS (
+_TOP_CATEGORIES = f"""
+WITH per_category AS (
   SELECT p.category_id, SUM(pp.qt) AS qt
-  FROM per_product pp JOIN {{products}} p ON pp.product_id = p.product_id
+  FROM {{totals}} AS pp JOIN {{products}} p ON pp.product_id = p.product_id
   GROUP BY p.category_id
 )
 SELECT c.category_id, c.name, t.qt
-FROM {{categories}} c JOIN totals t ON c.category_id = t.category_id
+FROM {{categories}} c JOIN per_category t ON c.category_id = t.category_id
 ORDER BY t.qt DESC NULLS LAST, {sql_whole64('c.category_id')} ASC NULLS LAST, c.category_id ASC,
          c.name ASC NULLS LAST
 LIMIT {{k}}
 """
+TOP_CATEGORIES_SQL = _TOP_CATEGORIES.replace("{totals}", _PRODUCT_TOTALS)
 
 MOST_ORDERS_CUSTOMER_SQL = f"""
 WITH counts AS (
@@ -205,34 +231,45 @@ FROM ranked r JOIN {{shoppers}} s ON r.customer_id = s.customer_id
 """
 
 
-def _run_sql(spark: SparkSession, template: str, load_date, **tables) -> DataFrame:
+def _run_sql(spark: SparkSession, template: str, load_date, totals: DataFrame | None = None, **tables) -> DataFrame:
     names = {k: (quote_identifier(v) if isinstance(v, str) else v) for k, v in tables.items()}
-    return stamp_load_date(spark.sql(template.format(**names)), load_date)
+    if totals is None:
+        return stamp_load_date(spark.sql(template.format(**names)), load_date)
+    return stamp_load_date(spark.sql(template.format(**names, totals="{totals}"), totals=totals), load_date)
 
 
 def top_customers_sql(
-    spark: SparkSession, purchases: str, shoppers: str, load_date=None, k: int = 3
+    spark: SparkSession, purchases: str, shoppers: str, load_date=None, k: int = 3, totals: DataFrame | None = None
 ) -> DataFrame:
     """The ``k`` customers with most units, ranking raw ids before joining names (SQL form).
 
     ``purchases`` and ``shoppers`` are table names. Columns: customer_id, name, qt double, load_date.
     """
-    return _run_sql(spark, TOP_CUSTOMERS_SQL, load_date, purchases=purchases, shoppers=shoppers, k=k)
+    template = TOP_CUSTOMERS_SQL if totals is None else _TOP_CUSTOMERS
+    return _run_sql(spark, template, load_date, totals, purchases=purchases, shoppers=shoppers, k=k)
 
 
 def least_sold_products_sql(
-    spark: SparkSession, purchases: str, products: str, load_date=None, k: int = 5
+    spark: SparkSession, purchases: str, products: str, load_date=None, k: int = 5, totals: DataFrame | None = None
 ) -> DataFrame:
     """The ``k`` products with fewest units, ranking raw ids before joining names (SQL form)."""
-    return _run_sql(spark, LEAST_SOLD_PRODUCTS_SQL, load_date, purchases=purchases, products=products, k=k)
+    template = LEAST_SOLD_PRODUCTS_SQL if totals is None else _LEAST_SOLD_PRODUCTS
+    return _run_sql(spark, template, load_date, totals, purchases=purchases, products=products, k=k)
 
 
 def top_categories_sql(
-    spark: SparkSession, purchases: str, products: str, categories: str, load_date=None, k: int = 3
+    spark: SparkSession,
+    purchases: str,
+    products: str,
+    categories: str,
+    load_date=None,
+    k: int = 3,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` categories with most units: totals per product category, names, then the limit (SQL form)."""
+    template = TOP_CATEGORIES_SQL if totals is None else _TOP_CATEGORIES
     return _run_sql(
-        spark, TOP_CATEGORIES_SQL, load_date,
+        spark, template, load_date, totals,
         purchases=purchases, products=products, categories=categories, k=k,
     )
 

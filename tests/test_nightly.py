@@ -22,7 +22,16 @@ def write(path, name, body):
         f.write(body)
 
 
-def test_nightly_run_publishes_everything_under_one_load_date(spark, scratch):
+def test_nightly_run_publishes_everything_under_one_load_date(spark, scratch, monkeypatch):
+    read = {}
+
+    def publish(spark, df, name, path, *rest):
+        done = publish_table(spark, df, name, path, *rest)
+        read[name.split(".")[-1]] = {f.split("/out/")[-1].split("/")[0] for f in df.inputFiles()}
+        return done
+
+    publish_table = ingest.publish
+    monkeypatch.setattr(ingest, "publish", publish)
     inputs = {}
     for feed, body in FEEDS.items():
         write(os.path.join(scratch, "in", feed), "part-0.csv", body)
@@ -43,6 +52,10 @@ def test_nightly_run_publishes_everything_under_one_load_date(spark, scratch):
         "least_sold_products": (5, "big"), "least_sold_products_sql": (4, "small"),
         "top_categories": (3, "small"), "top_categories_sql": (3, "small"),
     }
+    # The reports rank cached totals instead of parsing the purchase lines once more each.
+    assert {report: "purchase_lines" in read[report] for report in ingest.SAVED_REPORTS} == dict.fromkeys(
+        ingest.SAVED_REPORTS, False)
+    assert "shoppers" in read["top_customers"] & read["top_customers_sql"]
     top = spark.table("nightly_test.top_customers_sql").collect()
     assert sorted((r["customer_id"], r["qt"]) for r in top) == [("1", 8.7), ("2", 7.0)]
     assert {str(r["load_date"]) for r in spark.table("nightly_test.order_log").collect()} == {"2026-07-01"}

@@ -3,6 +3,7 @@
 import pytest
 
 from basketry.plans import reports
+from helpers import rows
 
 # A small shop made up for the test.
 SHOPPERS = [("1", "Ana"), ("2", "Bo"), ("3", "Cy"), ("4", "Dee")]
@@ -123,3 +124,35 @@ def test_lines_are_totalled_before_the_dimension_join(shop, report):
     lines = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
     join_at = next(i for i, line in enumerate(lines) if "Join Inner" in line)
     assert any("Aggregate" in line for line in lines[join_at + 1:])
+
+
+def test_reports_from_given_totals_match_those_from_lines(spark):
+    # Made up: NULL, empty and repeated ids, unreadable and NULL quantities, a repeated shopper and product.
+    lines = [*PURCHASES, *PURCHASES[:2], ("108", None, "10", "9"), ("109", "1", None, "70"), ("110", "", "", "2"),
+             (None, "2", "12", None), ("111", "4", "15", "3\n"), ("112", None, None, None)]
+    line_schema = "order_id string, customer_id string, product_id string, qty string"
+    shoppers = spark.createDataFrame([*SHOPPERS, ("1", "Ana"), (None, "Nil"), ("", None)], "customer_id string, name string")
+    products = spark.createDataFrame([*PRODUCTS, ("10", "tea", "1"), (None, "nil", "2"), ("", None, None)],
+                                     "product_id string, name string, category_id string")
+    categories = spark.createDataFrame([*CATEGORIES, (None, "nil")], "category_id string, name string")
+    for name, df in (("given_shoppers", shoppers), ("given_products", products), ("given_categories", categories)):
+        df.createOrReplaceTempView(name)
+    for some in (lines, []):
+        purchases = spark.createDataFrame(some, line_schema)
+        purchases.createOrReplaceTempView("given_purchases")
+        per_customer = reports.units_per_id(purchases, "customer_id")
+        per_product = reports.units_per_id(purchases, "product_id")
+        sql = (spark, "given_purchases")
+        for report, args, totals in (
+            (reports.top_customers, (purchases, shoppers), per_customer),
+            (reports.top_customers_sql, (*sql, "given_shoppers"), per_customer),
+            (reports.least_sold_products, (purchases, products), per_product),
+            (reports.least_sold_products_sql, (*sql, "given_products"), per_product),
+            (reports.top_categories, (purchases, products, categories), per_product),
+            (reports.top_categories_sql, (*sql, "given_products", "given_categories"), per_product),
+        ):
+            for k in (3, 20):
+                from_lines = report(*args, "2026-07-01", k=k)
+                from_totals = report(*args, "2026-07-01", k=k, totals=totals)
+                assert from_totals.schema == from_lines.schema
+                assert rows(from_totals) == rows(from_lines), report.__name__
