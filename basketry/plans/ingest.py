sink_size_class: count purchase lines from the reports' totals

Symptom: To list the rows read back from each table, the nightly load that sink_size_class runs parsed all published purchase lines once more.
Evidence: With 746,000 purchase lines the load read 6,337,146 rows (measured on nightly_load_and_reports, which is the same load); one full scan of purchase_lines only counted.
Fix: The totals per customer, which are summed from every line read back, also count the lines. Their sum is the table's row count; all other tables are counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2177 -> 2070 s, shuffle 3.12 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 28.91 -> 16.75 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12006 -> 8316 s, shuffle 21.21 -> 14.38 GB, spill 0.00 -> 0.00 GB, read 190.03 -> 109.24 GB, longest task 55 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2438 -> 1568 s, shuffle 3.33 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 16.05 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -187,6 +187,8 @@ def nightly_load_and_reports(
     try:
         for report in SAVED_REPORTS:
             published.append(publish(spark, results[report], name(report), path(report), day))
+        # The totals come from every purchase line read back, so these needn't be read again to count them.
+        rows_read = {name("purchase_lines"): per_customer.agg(F.sum("lines")).first()[0] or 0}
     finally:
         per_customer.unpersist()
         per_product.unpersist()
@@ -194,9 +196,8 @@ def nightly_load_and_reports(
     reports.most_orders_customer(purchases, shoppers, day).collect()
     reports.most_orders_customer_sql(spark, t["purchase_lines"], t["shoppers"], day).collect()
 
-    rows = [
-        (p.name.split(".")[-1], spark.table(p.name).count(), p.labels["size"]) for p in published
-    ]
+    rows_read |= {p.name: spark.table(p.name).count() for p in published if p.name not in rows_read}
+    rows = [(p.name.split(".")[-1], rows_read[p.name], p.labels["size"]) for p in published]
     return spark.createDataFrame(rows, "table_name string, rows bigint, size string")
 
 

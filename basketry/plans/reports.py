@@ -48,9 +48,14 @@ _NUM_QTY = sql_decimal("qty")
 
 
 def units_per_id(purchases: DataFrame, key: str) -> DataFrame:
-    """Units per raw id text, as both forms read them: whole numbers (``units``) and decimals (``qt``)."""
+    """Units per raw id text, as both forms read them: whole numbers (``units``) and decimals (``qt``).
+
+    ``lines`` counts the purchase lines; over all ids, NULL included, they add up to every line read.
+    """
     return purchases.groupBy(key).agg(
-        F.sum(whole_number("qty")).alias("units"), F.sum(F.expr(_NUM_QTY)).alias("qt")
+        F.sum(whole_number("qty")).alias("units"),
+        F.sum(F.expr(_NUM_QTY)).alias("qt"),
+        F.count(F.lit(1)).alias("lines"),
     )
 
 

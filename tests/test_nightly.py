@@ -30,6 +30,12 @@ def test_nightly_run_publishes_everything_under_one_load_date(spark, scratch, mo
         read[name.split(".")[-1]] = {f.split("/out/")[-1].split("/")[0] for f in df.inputFiles()}
         return done
 
+    def count(df):
+        counted.extend(df.inputFiles())
+        return count_rows(df)
+
+    counted, count_rows = [], type(spark.range(1)).count
+    monkeypatch.setattr(type(spark.range(1)), "count", count)
     publish_table = ingest.publish
     monkeypatch.setattr(ingest, "publish", publish)
     inputs = {}
@@ -56,6 +62,8 @@ def test_nightly_run_publishes_everything_under_one_load_date(spark, scratch, mo
     assert {report: "purchase_lines" in read[report] for report in ingest.SAVED_REPORTS} == dict.fromkeys(
         ingest.SAVED_REPORTS, False)
     assert "shoppers" in read["top_customers"] & read["top_customers_sql"]
+    assert any("/out/shoppers/" in f for f in counted)
+    assert not any("/out/purchase_lines/" in f for f in counted)
     top = spark.table("nightly_test.top_customers_sql").collect()
     assert sorted((r["customer_id"], r["qt"]) for r in top) == [("1", 8.7), ("2", 7.0)]
     assert {str(r["load_date"]) for r in spark.table("nightly_test.order_log").collect()} == {"2026-07-01"}

@@ -142,6 +142,8 @@ def test_reports_from_given_totals_match_those_from_lines(spark):
         purchases.createOrReplaceTempView("given_purchases")
         per_customer = reports.units_per_id(purchases, "customer_id")
         per_product = reports.units_per_id(purchases, "product_id")
+        for totals in (per_customer, per_product):
+            assert sum(r["lines"] for r in totals.collect()) == len(some)
         sql = (spark, "given_purchases")
         for report, args, totals in (
             (reports.top_customers, (purchases, shoppers), per_customer),
